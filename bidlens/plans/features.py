@@ -25,6 +25,7 @@ from bidlens.config import DEFAULT, BidConfig
 from bidlens.functions.expressions import INF
 from bidlens.operators import auctions as A
 from bidlens.operators import bidders as B
+from bidlens.session import checkpoint_folder
 
 KEY = B.KEY
 
@@ -59,6 +60,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Used on small per-bidder tables that several later steps read, so an
     executor loss downstream does not replay the windowed passes over the log.
     """
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

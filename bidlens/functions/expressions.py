@@ -70,3 +70,8 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 def is_infinite(col: Column) -> Column:
     return F.abs(col) == F.lit(INF)
+
+
+def int_div(col: str, n: int) -> Column:
+    """Exact integer division of a long column (no trip through doubles)."""
+    return F.expr(f"`{col}` div {int(n)}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.config import DEFAULT, BidConfig
-from bidlens.functions.expressions import period
+from bidlens.functions.expressions import int_div, period
 from bidlens.sources.tables import BID_COLUMNS
 
 KEY = "bidder_id"
@@ -93,7 +93,7 @@ def late_arrivals(bids: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     small table of block maxima gives each block the maximum of all earlier
     blocks, and a window inside each block finishes the running maximum.
     """
-    rows = bids.select("bid_id", KEY, "time", F.floor(F.col("bid_id") / F.lit(block_size)).alias("_blk"))
+    rows = bids.select("bid_id", KEY, "time", int_div("bid_id", block_size).alias("_blk"))
     blocks = rows.groupBy("_blk").agg(F.max("time").alias("_bmax"))
     earlier = blocks.select(
         "_blk", F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
@@ -145,13 +145,14 @@ def shared_devices(bids: DataFrame) -> DataFrame:
     )
 
 
-def hour_of(time_col, config: BidConfig = DEFAULT):
-    return F.floor(time_col / F.lit(config.hour_ticks)).cast("long")
+def hour_of(time_col: str = "time", config: BidConfig = DEFAULT):
+    """Hour of the log clock: exact integer division of the tick count."""
+    return int_div(time_col, config.hour_ticks)
 
 
 def bid_volume_by_hour(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     return (
-        bids.groupBy(hour_of(F.col("time"), config).alias("hour"))
+        bids.groupBy(hour_of("time", config).alias("hour"))
         .agg(F.count(F.lit(1)).alias("bids"), F.count_distinct(KEY).alias("bidders"),
              F.count_distinct("auction").alias("auctions"), F.min("time").alias("_first"))
         .select("hour", "bids", "bidders", "auctions", period(F.col("_first"), config.period_cuts).alias("period"))

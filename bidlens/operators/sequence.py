@@ -66,4 +66,4 @@ def with_previous(
 
 
 def time_bucket(time: str, width: int) -> Column:
-    return F.floor(F.col(time) / F.lit(width)).cast("long")
+    return F.expr(f"`{time}` div {int(width)}")

@@ -42,11 +42,14 @@ class BidConfig:
     countries: tuple[str, ...] = ("ng", "tr", "us", "id", "in")
     # One hour of the log clock, the unit of the hourly volume report.
     hour_ticks: int = TICKS_PER_SECOND * 3600
-    # Width of the time buckets that split one key's sequence into several
-    # window partitions, so a very active bidder or auction is not one task.
-    sequence_bucket_ticks: int = TICKS_PER_SECOND * 3600
+    # Most rows one key's sequence window may hold; busier bidders and
+    # auctions are cut into time buckets of about this many rows.
+    sequence_partition_rows: int = 1_000_000
     # Range partitions for exact quantiles; None means spark.sql.shuffle.partitions.
     quantile_partitions: int | None = None
+    # Groups with more values than this get ranked across tasks instead of
+    # being merged into one exact-percentile buffer.
+    quantile_hot_group: int = 1_000_000
     # Score given to test bidders without any bid.
     default_score: float = 0.0
     forest: "ForestConfig" = field(default_factory=lambda: ForestConfig())

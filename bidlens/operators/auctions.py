@@ -15,7 +15,7 @@ from bidlens.config import DEFAULT, BidConfig
 from bidlens.functions.expressions import close_window_index, in_close_window
 from bidlens.operators.bidders import KEY, column_medians, fill_from
 from bidlens.operators.quantiles import metric_quantiles
-from bidlens.operators.sequence import time_bucket, with_previous
+from bidlens.operators.sequence import with_previous
 
 RESPONSE_STAT_COLUMNS = ["min_time_diff_auc", "med_time_diff_auc", "var_time_diff_auc"]
 FAST_RESPONSE_COLUMNS = ["n_zero_bid_auc", "n_four_bid_auc", "n_eight_bid_auc"]
@@ -125,7 +125,7 @@ def auction_sequence(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """
     seq = with_previous(
         bids.select("bid_id", "auction", KEY, "time"), ["auction"], ["time", KEY, "bid_id"], [],
-        time_bucket("time", config.sequence_bucket_ticks),
+        config.sequence_partition_rows,
     )
     return seq.select("bid_id", "auction", KEY, "time", (F.col("time") - F.col("prev_time")).alias("delay"))
 
@@ -158,7 +158,7 @@ def response_table(aseq: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """Per bidder of the log: unfilled response statistics and fast-response counts."""
     aggs = aseq.groupBy(KEY).agg(*response_aggs(config))
     med = metric_quantiles(delay_quantile_values(aseq), [KEY], "metric", "v", ["bid_id"], DELAY_QUANTILES,
-                           partitions=config.quantile_partitions)
+                           partitions=config.quantile_partitions, hot_threshold=config.quantile_hot_group)
     return aggs.join(med, KEY, "left")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bidlens.config import DEFAULT, BidConfig
 from bidlens.functions.expressions import INF, changed, distinct_with_null, period
 from bidlens.operators.quantiles import metric_quantiles
-from bidlens.operators.sequence import time_bucket, with_previous
+from bidlens.operators.sequence import with_previous
 
 KEY = "bidder_id"
 ENTITY_COLUMNS = {"ip_count": "ip", "dev_count": "device", "auc_count": "auction",
@@ -40,7 +40,7 @@ def bidder_sequence(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """
     seq = with_previous(
         bids, [KEY], ["time", "bid_id"], list(SWITCH_ATTRS.values()),
-        time_bucket("time", config.sequence_bucket_ticks),
+        config.sequence_partition_rows,
     )
     flags = {f"sw_{a}": changed(F.col(c), F.col(f"prev_{c}")) for a, c in SWITCH_ATTRS.items()}
     seq = seq.select(
@@ -136,9 +136,23 @@ GAP_QUANTILES = {
 SWITCH_QUANTILES = {f"med_sw_{a}": (f"sw_{a}", 0.5) for a in SWITCH_ATTRS}
 
 
-def bidder_quantiles(values: DataFrame, columns: dict, config: BidConfig = DEFAULT) -> DataFrame:
+def busy_bidders(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
+    """Bidders with more bids than the exact-percentile group limit.
+
+    A bidder has fewer gaps, switch gaps or auction delays than bids, so these
+    are a superset of the groups that need ranking, found by a cheap count.
+    """
+    return (
+        bids.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(config.quantile_hot_group)).select(KEY)
+    )
+
+
+def bidder_quantiles(values: DataFrame, columns: dict, config: BidConfig = DEFAULT,
+                     busy: DataFrame | None = None) -> DataFrame:
     return metric_quantiles(values, [KEY], "metric", "v", ["bid_id"], columns,
-                            partitions=config.quantile_partitions)
+                            partitions=config.quantile_partitions, hot_threshold=config.quantile_hot_group,
+                            hot_keys=busy)
 
 
 # ---- fills ----
@@ -155,7 +169,7 @@ def column_medians(df: DataFrame, columns: list[str], config: BidConfig = DEFAUL
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
     )
     medians = metric_quantiles(long, [], "metric", "v", [KEY], {c: (c, 0.5) for c in columns},
-                               partitions=config.quantile_partitions)
+                               partitions=config.quantile_partitions, hot_threshold=config.quantile_hot_group)
     # a one-row frame even when every column is empty
     spark = df.sparkSession
     blank = spark.range(1).select(*[F.lit(None).cast("double").alias(c) for c in columns])

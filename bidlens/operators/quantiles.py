@@ -1,8 +1,11 @@
-"""Exact grouped quantiles that never hold one group in one task.
+"""Exact grouped quantiles that never hold one large group in one task.
 
 ``percentile``/``median`` merge every distinct value of a group into one
-buffer, so one very active bidder would sit in a single task's memory.  This
-operator ranks values instead:
+buffer, so one very active bidder would sit in a single task's memory.  Groups
+are therefore split by size: groups with at most ``hot_threshold`` values use
+Spark's exact ``percentile`` aggregate (bounded buffers, map-side partial
+aggregation), and the few larger groups -- found with a cheap count, and only
+when there are any -- are ranked instead:
 
 1. range-partition the rows by (group, value, tie-breaker) into P partitions
    and sort each; a hot group spans several partitions, and a unique
@@ -16,8 +19,8 @@ operator ranks values instead:
    (linear interpolation, R type 7 and Spark's ``percentile``); the blocks
    turn ranks into row ids, and a join on id fetches those values.
 
-The range exchange has an explicit partition count, so adaptive execution
-keeps its partitions as they are and both reads of it number rows alike.
+The numbered rows are checkpointed before they are read twice, so both reads
+see the same ids even if a sample or a task is evaluated again.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidlens.session import checkpoint_folder
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -46,7 +51,7 @@ def _probs_expr(metric: str | None, probs) -> Column:
     return F.array(*[F.lit(float(p)) for p in probs])
 
 
-def grouped_quantiles(
+def ranked_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
@@ -55,7 +60,7 @@ def grouped_quantiles(
     metric: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Exact quantiles of ``value`` per group, ignoring nulls.
+    """Exact quantiles of ``value`` per group by global ranking, ignoring nulls.
 
     ``keys`` are the group columns (may be empty for one global group);
     ``metric``, if given, must be one of ``keys`` and ``probs`` is then a
@@ -73,6 +78,11 @@ def grouped_quantiles(
         .sortWithinPartitions(*gkeys, value, *tiebreak)
         .withColumn("_q_rid", F.monotonically_increasing_id())
     )
+    # Row ids must be the same in both reads below; range bounds come from a
+    # sample of rows whose arrival order can differ between evaluations, so
+    # the numbered rows are written once to the checkpoint folder.
+    checkpoint_folder(df.sparkSession)
+    ranked = ranked.checkpoint(eager=True)
     blocks = ranked.groupBy(F.shiftright("_q_rid", 33).alias("_q_pid"), *gkeys).agg(
         F.count(F.lit(1)).alias("_q_m"), F.min("_q_rid").alias("_q_rid0")
     )
@@ -120,9 +130,11 @@ def wide_quantiles(
     tiebreak: Sequence[str],
     names: Mapping[str, float],
     partitions: int | None = None,
+    hot_threshold: int | None = None,
 ) -> DataFrame:
     """One row per group with one column per named probability."""
-    long = grouped_quantiles(df, keys, value, tiebreak, sorted(set(names.values())), partitions=partitions)
+    long = grouped_quantiles(df, keys, value, tiebreak, sorted(set(names.values())), partitions=partitions,
+                             hot_threshold=hot_threshold)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("quantile"))).alias(n) for n, p in names.items()]
     if keys:
         return long.groupBy(*keys).agg(*aggs)
@@ -137,6 +149,8 @@ def metric_quantiles(
     tiebreak: Sequence[str],
     columns: Mapping[str, tuple[str, float]],
     partitions: int | None = None,
+    hot_threshold: int | None = None,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Quantiles of several metrics stacked in one long table, in one pass.
 
@@ -149,7 +163,7 @@ def metric_quantiles(
         if float(p) not in probs[m]:
             probs[m].append(float(p))
     long = grouped_quantiles(df, list(keys) + [metric], value, tiebreak, probs, metric=metric,
-                             partitions=partitions)
+                             partitions=partitions, hot_threshold=hot_threshold, hot_keys=hot_keys)
     aggs = [
         F.max(F.when((F.col(metric) == F.lit(m)) & (F.col("p") == F.lit(float(p))), F.col("quantile"))).alias(n)
         for n, (m, p) in columns.items()
@@ -157,3 +171,71 @@ def metric_quantiles(
     if keys:
         return long.groupBy(*keys).agg(*aggs)
     return long.agg(*aggs)
+
+
+# Values per group above which a group is ranked instead of aggregated.
+HOT_GROUP_VALUES = 1_000_000
+
+
+def _all_probs(probs) -> list[float]:
+    if isinstance(probs, Mapping):
+        return sorted({float(p) for ps in probs.values() for p in ps})
+    return sorted({float(p) for p in probs})
+
+
+def aggregated_quantiles(df, keys, value, probs, metric=None) -> DataFrame:
+    """Exact quantiles per group with Spark's ``percentile`` (linear interpolation)."""
+    gkeys = list(keys) if keys else ["_q_all"]
+    base = df if keys else df.withColumn("_q_all", F.lit(0))
+    ps = _all_probs(probs)
+    agg = base.where(F.col(value).isNotNull()).groupBy(*gkeys).agg(
+        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in ps])).alias("_q_vals")
+    )
+    out = agg.select(*gkeys, F.posexplode("_q_vals").alias("_q_i", "quantile")).select(
+        *gkeys, F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("_q_i") + 1).alias("p"), "quantile"
+    )
+    if isinstance(probs, Mapping):
+        out = out.where(F.array_contains(_probs_expr(metric, probs), F.col("p")))
+    out = out.select(*gkeys, "p", "quantile")
+    return out if keys else out.drop("_q_all")
+
+
+def grouped_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    tiebreak: Sequence[str],
+    probs,
+    metric: str | None = None,
+    partitions: int | None = None,
+    hot_threshold: int | None = None,
+    hot_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group, ignoring nulls.
+
+    ``keys`` are the group columns (may be empty for one global group);
+    ``metric``, if given, must be one of ``keys`` and ``probs`` is then a
+    mapping from metric value to its probabilities, else a list for all.
+    ``tiebreak`` columns must make (keys, value, tiebreak) unique.
+    Returns keys + ``p`` + ``quantile`` (double), one row per group and p.
+    ``hot_keys`` may name, by some of the key columns, a superset of the
+    groups larger than the threshold when that is cheaper to find than by
+    counting the values (for example bidders with many bids).
+    """
+    limit = HOT_GROUP_VALUES if hot_threshold is None else int(hot_threshold)
+    gkeys = list(keys) if keys else ["_q_all"]
+    base = df if keys else df.withColumn("_q_all", F.lit(0))
+    rows = base.where(F.col(value).isNotNull())
+    if hot_keys is None:
+        hot = rows.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_q_n")).where(F.col("_q_n") > limit).select(*gkeys)
+    else:
+        hot = hot_keys
+    on = [c for c in hot.columns if c in gkeys]
+    if hot.limit(1).count() == 0:
+        return aggregated_quantiles(df, keys, value, probs, metric)
+    cold_rows = rows.join(hot, on, "left_anti")
+    hot_rows = rows.join(hot, on, "left_semi")
+    cold = aggregated_quantiles(cold_rows, gkeys, value, probs, metric)
+    ranked = ranked_quantiles(hot_rows, gkeys, value, tiebreak, probs, metric=metric, partitions=partitions)
+    out = cold.unionByName(ranked)
+    return out if keys else out.drop("_q_all")

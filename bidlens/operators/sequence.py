@@ -1,30 +1,47 @@
-"""Previous-row lookup along a key's time order, split so hot keys spread out.
+"""Previous-row lookup along a key's order, split so hot keys spread out.
 
 The plain plan, ``lag(...) over (partition by key order by time)``, puts every
-row of a key into one window partition and so one task.  One bidder can hold a
-large share of the log, so the key's sequence is cut into time buckets:
+row of a key into one window partition and so one task.  That is fine for a
+key with a bounded number of rows, and it is what most keys get here.  Keys
+with more than ``max_rows`` rows -- a very active bidder, a hot auction -- are
+found with one cheap count and cut into time buckets of about ``max_rows``
+rows each:
 
-1. ``groupBy(key, bucket)`` keeps each bucket's last row (a ``max`` over a
-   struct of the order columns and values, combined map-side);
+1. ``groupBy(key, bucket)`` keeps each hot bucket's last row (a ``max`` over a
+   struct of the order columns and values);
 2. a window over that small table hands each bucket the last row of the
    previous non-empty bucket of the same key;
 3. that carried row is unioned into the bucket and sorts first, so ``lag``
    over ``(key, bucket)`` sees the true previous row even across buckets.
 
-The result is exact for any bucket width; the width only bounds the work of a
-single window partition.
+The result is exact whatever the bucket widths; they only bound the rows one
+window partition holds.  Rows sharing one time stay in one bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_seq_bucket"
 _CARRIED = "_seq_carried"
 _LAST = "_seq_last"
+# Hot keys are joined to the rows by broadcast up to this many keys.
+BROADCAST_KEYS = 100_000
+
+
+def hot_key_spans(df: DataFrame, keys: Sequence[str], time: str, max_rows: int) -> DataFrame:
+    """Keys with more than ``max_rows`` rows, with the bucket width that gives about that many per bucket."""
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(time).alias("_t0"), F.max(time).alias("_t1")
+    ).where(F.col("_n") > F.lit(max_rows))
+    width = F.greatest(
+        F.lit(1).cast("long"),
+        F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double") * F.lit(float(max_rows)) / F.col("_n")).cast("long"),
+    )
+    return stats.select(*keys, "_t0", width.alias("_w"))
 
 
 def with_previous(
@@ -32,38 +49,38 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    bucket: Column,
+    max_rows: int = 1_000_000,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prefix + c`` for each order and value column: that column on the key's previous row.
 
-    ``order`` must be a unique, non-null ordering within a key, and ``bucket``
-    must not decrease along it (for example ``floor(time / width)`` when
-    ``order`` starts with ``time``).  The first row of each key gets nulls.
+    ``order`` must be a unique, non-null ordering within a key and start with
+    the integer time column.  The first row of each key gets nulls.
     """
     keys, order, values = list(keys), list(order), list(values)
+    time = order[0]
     carried_cols = order + [v for v in values if v not in order]
-    rows = df.withColumn(_BUCKET, bucket)
+    hot = hot_key_spans(df, keys, time, max_rows)
+    n_hot = hot.count()
+    if n_hot == 0:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carried_cols])
+
+    hot = hot.withColumn("_seq_hot", F.lit(True))
+    side = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
+    rows = df.join(side, keys, "left").withColumn(
+        _BUCKET,
+        F.when(F.col("_seq_hot"), F.expr(f"(`{time}` - _t0) div _w")).otherwise(F.lit(0).cast("long")),
+    ).drop("_t0", "_w")
 
-    last = rows.groupBy(*keys, _BUCKET).agg(F.max(F.struct(*carried_cols)).alias(_LAST))
+    last = rows.where(F.col("_seq_hot")).groupBy(*keys, _BUCKET).agg(F.max(F.struct(*carried_cols)).alias(_LAST))
     by_bucket = Window.partitionBy(*keys).orderBy(_BUCKET)
     carried = (
         last.select(*keys, _BUCKET, F.lag(_LAST).over(by_bucket).alias(_LAST))
         .where(F.col(_LAST).isNotNull())
-        .select(
-            *keys,
-            _BUCKET,
-            *[F.col(_LAST)[c].alias(c) for c in carried_cols],
-            F.lit(True).alias(_CARRIED),
-        )
+        .select(*keys, _BUCKET, *[F.col(_LAST)[c].alias(c) for c in carried_cols], F.lit(True).alias(_CARRIED))
     )
-    stacked = rows.withColumn(_CARRIED, F.lit(False)).unionByName(carried, allowMissingColumns=True)
+    stacked = rows.drop("_seq_hot").withColumn(_CARRIED, F.lit(False)).unionByName(carried, allowMissingColumns=True)
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    out = stacked.select(
-        "*", *[F.lag(c).over(within).alias(prefix + c) for c in carried_cols]
-    )
+    out = stacked.select("*", *[F.lag(c).over(within).alias(prefix + c) for c in carried_cols])
     return out.where(~F.col(_CARRIED)).drop(_BUCKET, _CARRIED)
-
-
-def time_bucket(time: str, width: int) -> Column:
-    return F.expr(f"`{time}` div {int(width)}")

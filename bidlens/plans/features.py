@@ -18,6 +18,7 @@ Every fill median is taken over all bidders before the mask.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +67,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def raw_bidder_table(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """Per bidder: every feature before fills and mask, plus ``in_period`` and ``raw_density``."""
+    return _raw_and_sequences(bids, config, persist=False)[0]
+
+
+def _raw_and_sequences(bids: DataFrame, config: BidConfig, persist: bool) -> tuple[DataFrame, list[DataFrame]]:
     seq = B.bidder_sequence(bids, config)
+    aseq = A.auction_sequence(bids, config)
+    if persist:
+        seq, aseq = seq.persist(StorageLevel.MEMORY_AND_DISK), aseq.persist(StorageLevel.MEMORY_AND_DISK)
     own = seq.groupBy(KEY).agg(
         *B.entity_aggs(), *B.active_time_aggs(config), *B.gap_aggs(), *B.fast_aggs(config),
         *B.switch_rate_aggs(), *B.country_fraction_aggs(config),
     )
-    aseq = A.auction_sequence(bids, config)
     resp = aseq.groupBy(KEY).agg(*A.response_aggs(config))
     values = B.gap_quantile_values(seq, switching=True).unionByName(A.delay_quantile_values(aseq))
-    quant = B.bidder_quantiles(values, {**B.GAP_QUANTILES, **B.SWITCH_QUANTILES, **A.DELAY_QUANTILES}, config)
+    quant = B.bidder_quantiles(values, {**B.GAP_QUANTILES, **B.SWITCH_QUANTILES, **A.DELAY_QUANTILES}, config,
+                               busy=B.busy_bidders(bids, config))
     won = A.wins(bids, config)
     table = (
         own.join(resp, KEY, "left")
@@ -82,7 +90,7 @@ def raw_bidder_table(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
         .join(won, KEY, "left")
         .withColumn("raw_density", B.density_raw(config))
     )
-    return table
+    return table, ([seq, aseq] if persist else [])
 
 
 def fill_values_row(raw: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
@@ -119,16 +127,25 @@ def finish_features(raw: DataFrame, fills: DataFrame, config: BidConfig = DEFAUL
     return B.mask_low_support(filled, list(config.masked_columns), config.min_support)
 
 
-def bidder_features(bids: DataFrame, config: BidConfig = DEFAULT, checkpoint: bool = True) -> DataFrame:
+def _materialised_raw(bids: DataFrame, config: BidConfig) -> DataFrame:
+    """The unfilled per-bidder table, checkpointed; the two sequences are
+    kept (memory, then disk) only while it is built, since both the
+    aggregates and the quantile ranking read them."""
+    raw, kept = _raw_and_sequences(bids, config, persist=True)
+    out = checkpointed(raw)
+    for df in kept:
+        df.unpersist()
+    return out
+
+
+def bidder_features(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """The feature table: bidder_id and the 37 features, one row per bidder of ``bids``."""
-    raw = raw_bidder_table(bids, config)
-    if checkpoint:
-        raw = checkpointed(raw)
+    raw = _materialised_raw(bids, config)
     return finish_features(raw, fill_values_row(raw, config), config)
 
 
 def fill_values(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
-    return fill_values_row(checkpointed(raw_bidder_table(bids, config)), config)
+    return fill_values_row(_materialised_raw(bids, config), config)
 
 
 def write_features(features: DataFrame, path: str, csv_path: str | None = None) -> None:

@@ -115,7 +115,7 @@ def test_late_arrivals_brute_force(spark):
 def test_features_do_not_depend_on_partitioning_or_buckets(spark):
     df = _random_log(spark)
     base = sorted(map(tuple, bidder_features(df, BidConfig()).collect()))
-    other = BidConfig(sequence_bucket_ticks=7, quantile_partitions=3)
+    other = BidConfig(sequence_partition_rows=7, quantile_partitions=3, quantile_hot_group=20)
     shuffled = df.repartition(5, F.rand(1))
     alt = sorted(map(tuple, bidder_features(shuffled, other).collect()))
     assert len(base) == len(alt)

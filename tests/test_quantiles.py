@@ -4,14 +4,18 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from bidlens.operators.quantiles import grouped_quantiles, metric_quantiles
-from bidlens.operators.sequence import time_bucket, with_previous
+from bidlens.operators.sequence import with_previous
 
 
 def r7(values, p):
     return float(np.quantile(np.array(sorted(values), dtype=float), p, method="linear"))
 
 
-def test_grouped_quantiles_match_brute_force(spark):
+import pytest
+
+
+@pytest.mark.parametrize("hot", [0, 100, None])
+def test_grouped_quantiles_match_brute_force(spark, hot):
     rng = random.Random(7)
     rows = []
     rid = 0
@@ -23,7 +27,7 @@ def test_grouped_quantiles_match_brute_force(spark):
             rows.append((g, v, rid))
     rows.append(("a", None, 0))
     df = spark.createDataFrame(rows, "g string, v long, id long")
-    out = grouped_quantiles(df, ["g"], "v", ["id"], [0.25, 0.5, 0.75], partitions=7).collect()
+    out = grouped_quantiles(df, ["g"], "v", ["id"], [0.25, 0.5, 0.75], partitions=7, hot_threshold=hot).collect()
     got = {(r.g, r.p): r.quantile for r in out}
     for g in ["hot", "a", "b", "c", "ties"]:
         vals = [v for gg, v, _ in rows if gg == g and v is not None]
@@ -31,20 +35,24 @@ def test_grouped_quantiles_match_brute_force(spark):
             assert abs(got[(g, p)] - r7(vals, p)) < 1e-9
 
 
-def test_global_and_metric_quantiles(spark):
+@pytest.mark.parametrize("hot", [0, None])
+def test_global_and_metric_quantiles(spark, hot):
     df = spark.createDataFrame(
         [("x", float(v), i) for i, v in enumerate([1, 2, 4, 10])] + [("y", float("inf"), 9), ("y", 3.0, 10)],
         "m string, v double, id long",
     )
-    wide = metric_quantiles(df, [], "m", "v", ["id"], {"mx": ("x", 0.5), "my": ("y", 0.5)}).collect()[0]
+    cols = {"mx": ("x", 0.5), "my": ("y", 0.5), "qx": ("x", 0.25)}
+    wide = metric_quantiles(df, [], "m", "v", ["id"], cols, hot_threshold=hot).collect()[0]
+    assert wide.qx == 1.75
     assert wide.mx == 3.0
     assert wide.my == float("inf")
 
 
-def test_with_previous_crosses_buckets(spark):
-    rows = [("k", t, i) for i, t in enumerate([5, 1, 1, 30, 31, 100, 250, 251])] + [("j", 3, 100)]
+@pytest.mark.parametrize("max_rows", [1, 2, 100])
+def test_with_previous_crosses_buckets(spark, max_rows):
+    rows = [("k", t, i) for i, t in enumerate([5, 1, 1, 30, 31, 100, 250, 251, 251, 251])] + [("j", 3, 100)]
     df = spark.createDataFrame(rows, "k string, time long, id long")
-    out = with_previous(df, ["k"], ["time", "id"], [], time_bucket("time", 10)).collect()
+    out = with_previous(df, ["k"], ["time", "id"], [], max_rows).collect()
     prev = {r.id: (r.prev_time, r.prev_id) for r in out}
     ordered = sorted([(t, i) for k, t, i in rows if k == "k"])
     for (pt, pi), (t, i) in zip(ordered, ordered[1:]):

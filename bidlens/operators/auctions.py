@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bidlens.config import DEFAULT, BidConfig
 from bidlens.functions.expressions import close_window_index, in_close_window
-from bidlens.operators.bidders import KEY, column_medians, fill_from
+from bidlens.operators.bidders import KEY, busy_bidders, column_medians, fill_from
 from bidlens.operators.quantiles import metric_quantiles
 from bidlens.operators.sequence import with_previous
 
@@ -154,16 +154,17 @@ def delay_quantile_values(aseq: DataFrame) -> DataFrame:
 DELAY_QUANTILES = {"med_time_diff_auc": ("delay", 0.5)}
 
 
-def response_table(aseq: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
+def response_table(aseq: DataFrame, config: BidConfig = DEFAULT, busy: DataFrame | None = None) -> DataFrame:
     """Per bidder of the log: unfilled response statistics and fast-response counts."""
     aggs = aseq.groupBy(KEY).agg(*response_aggs(config))
     med = metric_quantiles(delay_quantile_values(aseq), [KEY], "metric", "v", ["bid_id"], DELAY_QUANTILES,
-                           partitions=config.quantile_partitions, hot_threshold=config.quantile_hot_group)
+                           partitions=config.quantile_partitions, hot_threshold=config.quantile_hot_group,
+                           hot_keys=busy)
     return aggs.join(med, KEY, "left")
 
 
 def response_stats(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
-    table = response_table(auction_sequence(bids, config), config)
+    table = response_table(auction_sequence(bids, config), config, busy_bidders(bids, config))
     fills = column_medians(table, RESPONSE_STAT_COLUMNS, config)
     return fill_from(table, fills, {c: c for c in RESPONSE_STAT_COLUMNS}).select(KEY, *RESPONSE_STAT_COLUMNS)
 

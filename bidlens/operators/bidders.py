@@ -270,26 +270,27 @@ def bidder_gaps(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     return bidder_sequence(bids, config).select("bid_id", KEY, "time", "gap")
 
 
-def _gap_table(seq: DataFrame, config: BidConfig, switching: bool) -> DataFrame:
+def _gap_table(seq: DataFrame, config: BidConfig, switching: bool, busy: DataFrame | None = None) -> DataFrame:
     aggs = seq.groupBy(KEY).agg(*entity_aggs(), *gap_aggs(), *fast_aggs(config), *switch_rate_aggs())
     cols = dict(GAP_QUANTILES)
     if switching:
         cols.update(SWITCH_QUANTILES)
-    q = bidder_quantiles(gap_quantile_values(seq, switching), cols, config)
+    q = bidder_quantiles(gap_quantile_values(seq, switching), cols, config, busy)
     return aggs.join(q, KEY, "left")
 
 
 GAP_FILLS = {c: c for c in GAP_STAT_COLUMNS}
 
 
-def gap_stats_filled(seq: DataFrame, config: BidConfig = DEFAULT, switching: bool = False) -> DataFrame:
-    table = _gap_table(seq, config, switching)
+def gap_stats_filled(seq: DataFrame, config: BidConfig = DEFAULT, switching: bool = False,
+                     busy: DataFrame | None = None) -> DataFrame:
+    table = _gap_table(seq, config, switching, busy)
     fills = column_medians(table, GAP_STAT_COLUMNS, config)
     return fill_from(table, fills, GAP_FILLS)
 
 
 def gap_stats(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
-    t = gap_stats_filled(bidder_sequence(bids, config), config)
+    t = gap_stats_filled(bidder_sequence(bids, config), config, busy=busy_bidders(bids, config))
     return t.select(KEY, *GAP_STAT_COLUMNS)
 
 
@@ -299,7 +300,7 @@ def fast_bid_counts(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
 
 def fast_bidder_profile(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """Which bidders bid fastest, and from how many IPs and devices."""
-    t = gap_stats_filled(bidder_sequence(bids, config), config)
+    t = gap_stats_filled(bidder_sequence(bids, config), config, busy=busy_bidders(bids, config))
     return t.select(KEY, *ENTITY_COLUMNS, "bid_count", *GAP_STAT_COLUMNS, *FAST_COLUMNS)
 
 
@@ -331,7 +332,7 @@ def switch_latency(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     seq = bidder_sequence(bids, config)
     keys = seq.select(KEY).distinct()
     cols = {"med_time_diff": ("gap", 0.5), **SWITCH_QUANTILES}
-    q = bidder_quantiles(gap_quantile_values(seq, True), cols, config)
+    q = bidder_quantiles(gap_quantile_values(seq, True), cols, config, busy_bidders(bids, config))
     table = keys.join(q, KEY, "left")
     fills = column_medians(table, ["med_time_diff"], config)
     out = fill_from(table, fills, {c: "med_time_diff" for c in SWITCH_LATENCY_COLUMNS})

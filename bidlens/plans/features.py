@@ -152,7 +152,8 @@ def write_features(features: DataFrame, path: str, csv_path: str | None = None)
     """Write the feature table as Parquet (and optionally header CSV), replacing any earlier output."""
     features.write.mode("overwrite").parquet(path)
     if csv_path:
-        features.write.mode("overwrite").option("header", True).csv(csv_path)
+        written = features.sparkSession.read.parquet(path)
+        written.write.mode("overwrite").option("header", True).csv(csv_path)
 
 
 def feature_table_checks(bids: DataFrame, features: DataFrame) -> DataFrame:

@@ -156,7 +156,7 @@ def write_features(features: DataFrame, path: str, csv_path: str | None = None)
         written.write.mode("overwrite").option("header", True).csv(csv_path)
 
 
-def feature_table_checks(bids: DataFrame, features: DataFrame) -> DataFrame:
+def feature_table_checks(bids: DataFrame, features: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """One row of validation counts over a built feature table."""
     bidders = bids.agg(F.count_distinct(KEY).alias("bidders"))
     null_cells = sum((F.col(c).isNull().cast("long") for c in FEATURE_COLUMNS), F.lit(0))
@@ -168,7 +168,7 @@ def feature_table_checks(bids: DataFrame, features: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(null_cells), F.lit(0)).cast("long").alias("null_cells"),
         F.coalesce(F.sum(F.coalesce(inf_cells, F.lit(0))), F.lit(0)).cast("long").alias("infinite_cells"),
-        F.count_if(F.col("bid_count") < 10).alias("masked"),
+        F.count_if(F.col("bid_count") < F.lit(config.min_support)).alias("masked"),
         F.count_if(F.col("tottime") == 0).alias("no_active_time"),
         F.count_if(F.col("win_count") == 0).alias("no_wins"),
     )

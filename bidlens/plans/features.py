@@ -70,9 +70,20 @@ def raw_bidder_table(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     return _raw_and_sequences(bids, config, persist=False)[0]
 
 
-def _raw_and_sequences(bids: DataFrame, config: BidConfig, persist: bool) -> tuple[DataFrame, list[DataFrame]]:
+def _raw_and_sequences(bids: DataFrame, config: BidConfig, persist: bool, auction_bids: DataFrame | None = None,
+                       keep: DataFrame | None = None) -> tuple[DataFrame, list[DataFrame]]:
+    """The unfilled table and the sequences worth unpersisting after it is written.
+
+    ``auction_bids`` (default ``bids``) are the bids the auction-side features
+    read; ``keep`` limits the response delays to the bidders it names.  Both
+    serve the incremental refresh, where ``bids`` holds the bids of a few
+    bidders and ``auction_bids`` every bid of the auctions they bid in.
+    """
+    auction_bids = bids if auction_bids is None else auction_bids
     seq = B.bidder_sequence(bids, config)
-    aseq = A.auction_sequence(bids, config)
+    aseq = A.auction_sequence(auction_bids, config)
+    if keep is not None:
+        aseq = aseq.join(keep, KEY, "left_semi")
     if persist:
         seq, aseq = seq.persist(StorageLevel.MEMORY_AND_DISK), aseq.persist(StorageLevel.MEMORY_AND_DISK)
     own = seq.groupBy(KEY).agg(
@@ -83,7 +94,7 @@ def _raw_and_sequences(bids: DataFrame, config: BidConfig, persist: bool) -> tup
     values = B.gap_quantile_values(seq, switching=True).unionByName(A.delay_quantile_values(aseq))
     quant = B.bidder_quantiles(values, {**B.GAP_QUANTILES, **B.SWITCH_QUANTILES, **A.DELAY_QUANTILES}, config,
                                busy=B.busy_bidders(bids, config))
-    won = A.wins(bids, config)
+    won = A.wins(auction_bids, config)
     table = (
         own.join(resp, KEY, "left")
         .join(quant, KEY, "left")
@@ -138,6 +149,37 @@ def _materialised_raw(bids: DataFrame, config: BidConfig) -> DataFrame:
     return out
 
 
+def affected_bidders(bids: DataFrame, new_bids: DataFrame) -> DataFrame:
+    """Bidders whose unfilled row may change when ``new_bids`` join the log.
+
+    A bidder's own features read only its own bids, but its response delays
+    and wins also read every bid of the auctions it bid in.  So the rows to
+    recompute are those of every bidder in an auction that received a new
+    bid, which includes the new bids' own bidders.  ``bids`` is the whole log,
+    ``new_bids`` included.
+    """
+    auctions = new_bids.select("auction").distinct()
+    return bids.join(auctions, "auction", "left_semi").select(KEY).distinct()
+
+
+def refreshed_raw(previous: DataFrame | None, bids: DataFrame, new_bids: DataFrame,
+                  config: BidConfig = DEFAULT) -> tuple[DataFrame, list[DataFrame]]:
+    """The unfilled table after ``new_bids`` arrive, recomputing only the rows they can change.
+
+    ``previous`` is the unfilled table before them (None to build it from
+    ``bids``).  Returns the new table and the frames to unpersist once it is
+    written.  Recomputed rows read the whole log of the affected bidders and
+    of the auctions they bid in, so late bids land exactly where they belong.
+    """
+    if previous is None:
+        return _raw_and_sequences(bids, config, persist=True)
+    changed = checkpointed(affected_bidders(bids, new_bids))
+    own = bids.join(changed, KEY, "left_semi")
+    shared = bids.join(own.select("auction").distinct(), "auction", "left_semi")
+    fresh, kept = _raw_and_sequences(own, config, persist=True, auction_bids=shared, keep=changed)
+    return previous.join(changed, KEY, "left_anti").unionByName(fresh), kept
+
+
 def bidder_features(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """The feature table: bidder_id and the 37 features, one row per bidder of ``bids``."""
     raw = _materialised_raw(bids, config)

@@ -90,3 +90,81 @@ def test_stream_upsert_matches_batch_merge(spark, scratch_dir):
         bids = spark.createDataFrame([(1, "A", "a1", None, "d1", 9640000000000000, "in", "i1", "u1")], BID_SCHEMA)
         out = ST.stream_upsert_bid_uploads(bids, stream_source(spark, landing, UPLOAD_SCHEMA), work)
     assert _same(out, U.upsert_bids(bids, _uploads(spark)))
+
+
+def _wide_rows(n=700, seed=17):
+    """Made-up bids over many bidders and auctions, so a batch leaves most rows untouched."""
+    rng = random.Random(seed)
+    out = []
+    for i in range(n):
+        t = 9_630_000_000_000_000 + rng.choice([0, 1, 10 ** 9, 10 ** 12, 10 ** 13]) * rng.randint(0, 9000)
+        out.append((i + 1, rng.choice(["hot"] * 5 + [f"b{k}" for k in range(30)]), f"a{rng.randint(1, 12)}",
+                    rng.choice(["m1", None]), rng.choice(["d1", "d2", None]), t, rng.choice(["in", "ng", "", None]),
+                    rng.choice(["i1", "i2", "i3"]), "u"))
+    return out
+
+
+def _close(a, b):
+    x, y = sorted(map(tuple, a.collect())), sorted(map(tuple, b.collect()))
+    if len(x) != len(y):
+        return False
+    for r, s in zip(x, y):
+        for u, v in zip(r, s):
+            if isinstance(u, float):
+                if abs(u - v) > 1e-9 * max(1.0, abs(u)):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
+def _land_by_auction(folder, rows):
+    """Later files touch only a few auctions; the last one holds late rows of every auction."""
+    early = [r for r in rows if r[0] % 5]
+    late = [r for r in rows if not r[0] % 5]
+    groups = [[r for r in early if int(r[2][1:]) <= 6], [r for r in early if int(r[2][1:]) in (7, 8)],
+              [r for r in early if int(r[2][1:]) > 8]]
+    for k, chunk in enumerate(groups):
+        _land(folder, chunk, 1, k)
+    return late
+
+
+def test_stream_features_recompute_only_changed_bidders(spark, scratch_dir):
+    from bidlens.config import BidConfig
+    from bidlens.plans.features import bidder_features
+
+    cfg = BidConfig(min_auction_bids=20)
+    rows = _wide_rows()
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    late = _land_by_auction(landing, rows)
+    ST.stream_bidder_features(stream_source(spark, landing, BID_SCHEMA), work, cfg)
+    _land(landing, late, 2, 10)
+    out = ST.stream_bidder_features(stream_source(spark, landing, BID_SCHEMA), work, cfg)
+    want = bidder_features(spark.createDataFrame(rows, BID_SCHEMA), cfg)
+    assert _close(out, want)
+    assert {r.bidder_id for r in out.collect()} == {r[1] for r in rows}
+
+
+def test_stream_scores_follow_changed_features(spark, scratch_dir):
+    from bidlens.config import BidConfig, ForestConfig
+    from bidlens.model.forest import fit_forest, score
+    from bidlens.model.sets import scoring_set, training_set
+
+    cfg = BidConfig(min_auction_bids=20)
+    rows = _wide_rows(seed=23)
+    bids = spark.createDataFrame(rows, BID_SCHEMA)
+    from bidlens.plans.features import bidder_features
+    feats = bidder_features(bids, cfg)
+    # made-up rosters: even-numbered bidders are labelled, odd ones are scored
+    names = sorted({r[1] for r in rows})
+    train = spark.createDataFrame([(b, "p", "a", int(b == "hot" or b.endswith("1"))) for b in names[::2]],
+                                  "bidder_id string, payment_account string, address string, outcome int")
+    test = spark.createDataFrame([(b, "p", "a") for b in names[1::2]],
+                                 "bidder_id string, payment_account string, address string")
+    model = fit_forest(training_set(train, feats), ForestConfig(num_trees=5, mtry=3, max_depth=5))
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    late = _land_by_auction(landing, rows)
+    ST.stream_score_bidders(stream_source(spark, landing, BID_SCHEMA), work, model, test, cfg)
+    _land(landing, late, 2, 10)
+    out = ST.stream_score_bidders(stream_source(spark, landing, BID_SCHEMA), work, model, test, cfg)
+    assert _close(out, score(model, scoring_set(test, feats)))

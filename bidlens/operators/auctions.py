@@ -183,3 +183,32 @@ def bidder_auction_counts(bids: DataFrame) -> DataFrame:
         KEY, "auction", "bids", "first_time", "last_time",
         F.coalesce(F.col(KEY) == F.col("_winner"), F.lit(False)).alias("placed_last"),
     )
+
+
+def auction_bid_velocity(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
+    """Per auction: bids, active hours, bids per active hour and the share placed in its last hour.
+
+    The last hour is the hour of log clock up to and including the auction's
+    last bid.  Bids per hour is null for an auction whose bids share one time.
+    Bids are first counted per (auction, time), which collapses the many exact
+    ties map-side; those counts give the per-auction bounds and are joined
+    back to them on the auction key to count the last hour, the adaptive
+    planner splitting a hot auction's rows if they outgrow a partition.
+    """
+    hour = config.hour_ticks
+    at = bids.groupBy("auction", "time").agg(F.count(F.lit(1)).alias("_n"))
+    bounds = at.groupBy("auction").agg(
+        F.sum("_n").alias("bids"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    )
+    late = (
+        at.join(bounds.select("auction", "last_time"), "auction")
+        .where(F.col("time") > F.col("last_time") - F.lit(hour))
+        .groupBy("auction").agg(F.sum("_n").alias("_late"))
+    )
+    span = (F.col("last_time") - F.col("first_time")).cast("double") / F.lit(float(hour))
+    return bounds.join(late, "auction").select(
+        "auction", F.col("bids").cast("long").alias("bids"), "first_time", "last_time",
+        span.alias("active_hours"),
+        F.when(F.col("last_time") > F.col("first_time"), F.col("bids").cast("double") / span).alias("bids_per_hour"),
+        (F.col("_late").cast("double") / F.col("bids").cast("double")).alias("last_hour_share"),
+    )

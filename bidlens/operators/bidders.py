@@ -347,3 +347,50 @@ def country_counts(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
 
 def country_fractions(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     return bids.groupBy(KEY).agg(*country_fraction_aggs(config))
+
+
+def network(ip: Column, fields: int) -> Column:
+    """The first ``fields`` dot-separated parts of an address (the whole text if it has fewer)."""
+    return F.substring_index(ip, ".", fields)
+
+
+def ip_prefix_counts(bids: DataFrame) -> DataFrame:
+    """Per bidder: distinct IPs and the distinct /24 and /16 networks they fall in.
+
+    A bot rotating through addresses of one provider shows many IPs but few
+    networks; a human on several connections shows few of both.  Null IPs are
+    skipped, so a bidder without any known IP gets zeros.  Each (bidder,
+    address) pair is reduced first, so a very active bidder's repeats collapse
+    map-side before the per-bidder counts.
+    """
+    pairs = bids.where(F.col("ip").isNotNull()).groupBy(KEY, "ip").agg(F.count(F.lit(1)).alias("_n"))
+    counts = pairs.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("ips"),
+        F.count_distinct(network(F.col("ip"), 3)).alias("networks_24"),
+        F.count_distinct(network(F.col("ip"), 2)).alias("networks_16"),
+    )
+    everyone = bids.select(KEY).distinct()
+    return everyone.join(counts, KEY, "left").fillna(0, ["ips", "networks_24", "networks_16"]).select(
+        KEY, *[F.col(c).cast("long").alias(c) for c in ("ips", "networks_24", "networks_16")]
+    )
+
+
+def merchandise_mix(bids: DataFrame) -> DataFrame:
+    """Per bidder: bids, merchandise categories bid on, the main one and its share of all bids.
+
+    The main category has the most bids, ties going to the smaller name; it
+    and its share are null for a bidder whose bids all lack a category.  One
+    count per (bidder, category), missing category included, feeds a single
+    per-bidder aggregate, so a very active bidder never sits in one task.
+    """
+    per = bids.groupBy(KEY, "merchandise").agg(F.count(F.lit(1)).alias("_n"))
+    named = F.col("merchandise").isNotNull()
+    top = F.min(F.when(named, F.struct((-F.col("_n")).alias("neg_n"), F.col("merchandise").alias("name"))))
+    mix = per.groupBy(KEY).agg(
+        F.sum("_n").alias("bid_count"), F.count_if(named).alias("categories"), top.alias("_top")
+    )
+    return mix.select(
+        KEY, F.col("bid_count").cast("long").alias("bid_count"), F.col("categories").cast("long").alias("categories"),
+        F.col("_top.name").alias("main_merchandise"),
+        ((-F.col("_top.neg_n")).cast("double") / F.col("bid_count").cast("double")).alias("main_share"),
+    )

@@ -192,6 +192,18 @@ def bid_log_checks(spark, folder):
     return D.bid_log_checks(_bids(spark, folder))
 
 
+def bidder_ip_prefix_counts(spark, folder):
+    return B.ip_prefix_counts(_bids(spark, folder))
+
+
+def bidder_merchandise_mix(spark, folder):
+    return B.merchandise_mix(_bids(spark, folder))
+
+
+def auction_bid_velocity(spark, folder):
+    return A.auction_bid_velocity(_bids(spark, folder))
+
+
 def shared_ips(spark, folder):
     return D.shared_ips(_bids(spark, folder))
 

@@ -56,11 +56,6 @@ def changed(current: Column, previous: Column) -> Column:
     return (current != previous).cast("int")
 
 
-def distinct_with_null(col: str) -> Column:
-    """Distinct count in which null is a value of its own (``count_distinct`` skips nulls)."""
-    return F.count_distinct(F.struct(F.col(col)))
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, +infinity for a positive numerator over 0 (ANSI-safe)."""
     return F.when(den == 0, F.when(num > 0, F.lit(INF)).otherwise(F.lit(None))).otherwise(

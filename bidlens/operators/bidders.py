@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.config import DEFAULT, BidConfig
-from bidlens.functions.expressions import INF, changed, distinct_with_null, period
+from bidlens.functions.expressions import INF, changed, period
 from bidlens.operators.quantiles import metric_quantiles
 from bidlens.operators.sequence import with_previous
 
@@ -53,10 +53,29 @@ def bidder_sequence(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
 
 # ---- aggregate expressions over bidder_sequence, grouped by bidder ----
 
-def entity_aggs() -> list[Column]:
-    return [distinct_with_null(c).alias(n) for n, c in ENTITY_COLUMNS.items()] + [
-        F.count(F.lit(1)).alias("bid_count")
-    ]
+def entity_counts(df: DataFrame) -> DataFrame:
+    """Per bidder: distinct values of each entity column, a null counting as one value.
+
+    Each row becomes one (bidder, kind, value) pair per entity column; the
+    pairs are deduplicated (map-side first, then by a shuffle on the whole
+    pair, so one very active bidder spreads over its values) and counted per
+    bidder.  This keeps the wide per-bidder aggregate free of distinct
+    aggregates, which Spark would otherwise plan as one expanded copy of every
+    row per distinct column.
+    """
+    items = [F.struct(F.lit(n).alias("_kind"), F.col(c).alias("_value")) for n, c in ENTITY_COLUMNS.items()]
+    pairs = df.select(KEY, F.inline(F.array(*items))).distinct()
+    return pairs.groupBy(KEY).agg(*[F.count_if(F.col("_kind") == F.lit(n)).alias(n) for n in ENTITY_COLUMNS])
+
+
+def with_entity_counts(df: DataFrame, table: DataFrame) -> DataFrame:
+    """``table`` (one row per bidder of ``df``) with the five entity counts in front of its other columns."""
+    rest = [c for c in table.columns if c != KEY]
+    return table.join(entity_counts(df), KEY).select(KEY, *ENTITY_COLUMNS, *rest)
+
+
+def bid_count_agg() -> Column:
+    return F.count(F.lit(1)).alias("bid_count")
 
 
 def active_time_aggs(config: BidConfig = DEFAULT) -> list[Column]:
@@ -230,7 +249,7 @@ def mask_low_support(df: DataFrame, columns, min_support: int) -> DataFrame:
 # ---- stand-alone family queries ----
 
 def entity_cardinality(bids: DataFrame) -> DataFrame:
-    return bids.groupBy(KEY).agg(*entity_aggs())
+    return with_entity_counts(bids, bids.groupBy(KEY).agg(bid_count_agg()))
 
 
 def assign_periods(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
@@ -271,7 +290,9 @@ def bidder_gaps(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
 
 
 def _gap_table(seq: DataFrame, config: BidConfig, switching: bool, busy: DataFrame | None = None) -> DataFrame:
-    aggs = seq.groupBy(KEY).agg(*entity_aggs(), *gap_aggs(), *fast_aggs(config), *switch_rate_aggs())
+    aggs = with_entity_counts(
+        seq, seq.groupBy(KEY).agg(bid_count_agg(), *gap_aggs(), *fast_aggs(config), *switch_rate_aggs())
+    )
     cols = dict(GAP_QUANTILES)
     if switching:
         cols.update(SWITCH_QUANTILES)

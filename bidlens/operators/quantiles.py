@@ -2,10 +2,10 @@
 
 ``percentile``/``median`` merge every distinct value of a group into one
 buffer, so one very active bidder would sit in a single task's memory.  Groups
-are therefore split by size: groups with at most ``hot_threshold`` values use
-Spark's exact ``percentile`` aggregate (bounded buffers, map-side partial
-aggregation), and the few larger groups -- found with a cheap count, and only
-when there are any -- are ranked instead:
+are therefore split by size: groups with at most ``hot_threshold`` values are
+collected into one sorted array each (so no array outgrows that bound, and
+partial lists combine map-side), and the few larger groups -- found with a
+cheap count, and only when there are any -- are ranked instead:
 
 1. range-partition the rows by (group, value, tie-breaker) into P partitions
    and sort each; a hot group spans several partitions, and a unique
@@ -177,26 +177,27 @@ def metric_quantiles(
 HOT_GROUP_VALUES = 1_000_000
 
 
-def _all_probs(probs) -> list[float]:
-    if isinstance(probs, Mapping):
-        return sorted({float(p) for ps in probs.values() for p in ps})
-    return sorted({float(p) for p in probs})
-
-
 def aggregated_quantiles(df, keys, value, probs, metric=None) -> DataFrame:
-    """Exact quantiles per group with Spark's ``percentile`` (linear interpolation)."""
+    """Exact quantiles per group from the group's sorted values (linear interpolation).
+
+    Meant for groups of at most the hot-group size: each group's values are
+    collected into one array (partial lists combine map-side), sorted once,
+    and every requested probability reads its two neighbouring ranks.  The
+    interpolation is the one Spark's ``percentile`` uses, so results agree
+    with it bit for bit; sorting one array is cheaper than its value-count map.
+    """
     gkeys = list(keys) if keys else ["_q_all"]
     base = df if keys else df.withColumn("_q_all", F.lit(0))
-    ps = _all_probs(probs)
-    agg = base.where(F.col(value).isNotNull()).groupBy(*gkeys).agg(
-        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in ps])).alias("_q_vals")
-    )
-    out = agg.select(*gkeys, F.posexplode("_q_vals").alias("_q_i", "quantile")).select(
-        *gkeys, F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("_q_i") + 1).alias("p"), "quantile"
+    values = F.array_sort(F.collect_list(F.col(value).cast("double")))
+    agg = base.where(F.col(value).isNotNull()).groupBy(*gkeys).agg(values.alias("_q_vals"))
+    pos = (F.size("_q_vals") - F.lit(1)).cast("double") * F.col("p")
+    lower, higher = F.floor(pos), F.ceil(pos)
+    lo = F.element_at("_q_vals", (lower + F.lit(1)).cast("int"))
+    hi = F.element_at("_q_vals", (higher + F.lit(1)).cast("int"))
+    quantile = F.when(lo == hi, lo).otherwise((higher - pos) * lo + (pos - lower) * hi)
+    out = agg.select(*gkeys, "_q_vals", F.explode(_probs_expr(metric, probs)).alias("p")).select(
+        *gkeys, "p", quantile.alias("quantile")
     )
-    if isinstance(probs, Mapping):
-        out = out.where(F.array_contains(_probs_expr(metric, probs), F.col("p")))
-    out = out.select(*gkeys, "p", "quantile")
     return out if keys else out.drop("_q_all")
 
 

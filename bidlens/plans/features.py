@@ -86,10 +86,10 @@ def _raw_and_sequences(bids: DataFrame, config: BidConfig, persist: bool, auctio
         aseq = aseq.join(keep, KEY, "left_semi")
     if persist:
         seq, aseq = seq.persist(StorageLevel.MEMORY_AND_DISK), aseq.persist(StorageLevel.MEMORY_AND_DISK)
-    own = seq.groupBy(KEY).agg(
-        *B.entity_aggs(), *B.active_time_aggs(config), *B.gap_aggs(), *B.fast_aggs(config),
+    own = B.with_entity_counts(seq, seq.groupBy(KEY).agg(
+        B.bid_count_agg(), *B.active_time_aggs(config), *B.gap_aggs(), *B.fast_aggs(config),
         *B.switch_rate_aggs(), *B.country_fraction_aggs(config),
-    )
+    ))
     resp = aseq.groupBy(KEY).agg(*A.response_aggs(config))
     values = B.gap_quantile_values(seq, switching=True).unionByName(A.delay_quantile_values(aseq))
     quant = B.bidder_quantiles(values, {**B.GAP_QUANTILES, **B.SWITCH_QUANTILES, **A.DELAY_QUANTILES}, config,

@@ -69,7 +69,11 @@ def entity_counts(df: DataFrame) -> DataFrame:
 
 
 def with_entity_counts(df: DataFrame, table: DataFrame) -> DataFrame:
-    """``table`` (one row per bidder of ``df``) with the five entity counts in front of its other columns."""
+    """``table`` (one row per bidder of ``df``) with the five entity counts in front of its other columns.
+
+    ``df`` should be the bids as read, not a windowed pass over them, so the
+    counts come from a plain scan and the window is computed only once.
+    """
     rest = [c for c in table.columns if c != KEY]
     return table.join(entity_counts(df), KEY).select(KEY, *ENTITY_COLUMNS, *rest)
 
@@ -290,9 +294,7 @@ def bidder_gaps(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
 
 
 def _gap_table(seq: DataFrame, config: BidConfig, switching: bool, busy: DataFrame | None = None) -> DataFrame:
-    aggs = with_entity_counts(
-        seq, seq.groupBy(KEY).agg(bid_count_agg(), *gap_aggs(), *fast_aggs(config), *switch_rate_aggs())
-    )
+    aggs = seq.groupBy(KEY).agg(bid_count_agg(), *gap_aggs(), *fast_aggs(config), *switch_rate_aggs())
     cols = dict(GAP_QUANTILES)
     if switching:
         cols.update(SWITCH_QUANTILES)
@@ -322,7 +324,7 @@ def fast_bid_counts(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
 def fast_bidder_profile(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """Which bidders bid fastest, and from how many IPs and devices."""
     t = gap_stats_filled(bidder_sequence(bids, config), config, busy=busy_bidders(bids, config))
-    return t.select(KEY, *ENTITY_COLUMNS, "bid_count", *GAP_STAT_COLUMNS, *FAST_COLUMNS)
+    return with_entity_counts(bids, t).select(KEY, *ENTITY_COLUMNS, "bid_count", *GAP_STAT_COLUMNS, *FAST_COLUMNS)
 
 
 def masked_gap_features(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:

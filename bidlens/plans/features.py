@@ -86,7 +86,7 @@ def _raw_and_sequences(bids: DataFrame, config: BidConfig, persist: bool, auctio
         aseq = aseq.join(keep, KEY, "left_semi")
     if persist:
         seq, aseq = seq.persist(StorageLevel.MEMORY_AND_DISK), aseq.persist(StorageLevel.MEMORY_AND_DISK)
-    own = B.with_entity_counts(seq, seq.groupBy(KEY).agg(
+    own = B.with_entity_counts(bids, seq.groupBy(KEY).agg(
         B.bid_count_agg(), *B.active_time_aggs(config), *B.gap_aggs(), *B.fast_aggs(config),
         *B.switch_rate_aggs(), *B.country_fraction_aggs(config),
     ))

@@ -417,3 +417,46 @@ def merchandise_mix(bids: DataFrame) -> DataFrame:
         F.col("_top.name").alias("main_merchandise"),
         ((-F.col("_top.neg_n")).cast("double") / F.col("bid_count").cast("double")).alias("main_share"),
     )
+
+
+def auction_concurrency(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
+    """Per bidder: the most distinct auctions it bid in within one hour of the log clock, and that hour.
+
+    Bursty automated bidders spread over many auctions at once.  Hours are
+    whole hours of the clock (tick count divided by the hour length); the
+    earliest such hour wins a tie.  Pairs (bidder, hour, auction) are
+    deduplicated before counting, so a hot bidder is spread by hour and
+    auction rather than held in one task.
+    """
+    hour = F.expr(f"`time` div {int(config.hour_ticks)}")
+    per_hour = (
+        bids.select(KEY, hour.alias("hour"), "auction").distinct()
+        .groupBy(KEY, "hour").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    best = per_hour.groupBy(KEY).agg(
+        F.min(F.struct((-F.col("_n")).alias("neg_n"), F.col("hour").alias("hour"))).alias("_b"),
+        F.count(F.lit(1)).alias("active_hours"),
+    )
+    return best.select(
+        KEY, (-F.col("_b.neg_n")).alias("max_auctions_per_hour"), F.col("_b.hour").alias("busiest_hour"),
+        F.col("active_hours").cast("long").alias("active_hours"),
+    )
+
+
+def url_concentration(bids: DataFrame) -> DataFrame:
+    """Per bidder: distinct referring urls and the share of its bids from the most common one.
+
+    Scripts tend to reuse one referrer.  A missing url counts as a value of its
+    own, as in the entity counts; the most common url is reported (null if it
+    is the missing one), ties going to the smaller text with the missing
+    value last.
+    """
+    per = bids.groupBy(KEY, "url").agg(F.count(F.lit(1)).alias("_n"))
+    top = F.min(F.struct((-F.col("_n")).alias("neg_n"), F.col("url").isNull().alias("missing"),
+                         F.col("url").alias("url")))
+    mix = per.groupBy(KEY).agg(F.sum("_n").alias("bid_count"), F.count(F.lit(1)).alias("urls"), top.alias("_top"))
+    return mix.select(
+        KEY, F.col("bid_count").cast("long").alias("bid_count"), F.col("urls").cast("long").alias("urls"),
+        F.col("_top.url").alias("top_url"),
+        ((-F.col("_top.neg_n")).cast("double") / F.col("bid_count").cast("double")).alias("top_url_share"),
+    )

@@ -200,6 +200,14 @@ def bidder_merchandise_mix(spark, folder):
     return B.merchandise_mix(_bids(spark, folder))
 
 
+def bidder_auction_concurrency(spark, folder):
+    return B.auction_concurrency(_bids(spark, folder))
+
+
+def bidder_url_concentration(spark, folder):
+    return B.url_concentration(_bids(spark, folder))
+
+
 def auction_bid_velocity(spark, folder):
     return A.auction_bid_velocity(_bids(spark, folder))
 

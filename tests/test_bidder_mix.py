@@ -73,3 +73,36 @@ def test_auction_bid_velocity_brute_force(spark):
             assert abs(rate - bids / hours) <= 1e-9 * rate
         assert share == sum(1 for t in times if t > last - HOUR) / bids
     assert got["solo"][3:] == (0.0, None, 1.0)
+
+
+def test_auction_concurrency_brute_force(spark):
+    rows = _rows()
+    got = {r.bidder_id: tuple(r)[1:] for r in B.auction_concurrency(spark.createDataFrame(rows, BID_SCHEMA)).collect()}
+    want = {}
+    for b in {r[1] for r in rows}:
+        hours = {}
+        for r in rows:
+            if r[1] == b:
+                hours.setdefault(r[5] // HOUR, set()).add(r[2])
+        best = min(hours, key=lambda h: (-len(hours[h]), h))
+        want[b] = (len(hours[best]), best, len(hours))
+    assert got == want
+
+
+def test_url_concentration_brute_force(spark):
+    rows = _rows()
+    # made-up referrers: a missing url ties with a named one, which must win the tie
+    rows += [(900 + k, "urls", "a1", None, "d", 9_650_000_000_000_000, "in", "1.1.1.1", u)
+             for k, u in enumerate([None, None, "zz", "zz", "ab"])]
+    got = {r.bidder_id: tuple(r)[1:] for r in B.url_concentration(spark.createDataFrame(rows, BID_SCHEMA)).collect()}
+    want = {}
+    for b in {r[1] for r in rows}:
+        counts = {}
+        for r in rows:
+            if r[1] == b:
+                counts[r[8]] = counts.get(r[8], 0) + 1
+        top = min(counts, key=lambda u: (-counts[u], u is None, u or ""))
+        n = sum(counts.values())
+        want[b] = (n, len(counts), top, counts[top] / n)
+    assert got == want
+    assert got["urls"] == (5, 3, "zz", 0.4)

@@ -232,6 +232,10 @@ def grouped_quantiles(
     else:
         hot = hot_keys
     on = [c for c in hot.columns if c in gkeys]
+    # the hot groups are few (values / limit at most); written once, they are
+    # not recomputed from the whole input for the check and both joins
+    checkpoint_folder(df.sparkSession)
+    hot = hot.checkpoint(eager=True)
     if hot.limit(1).count() == 0:
         return aggregated_quantiles(df, keys, value, probs, metric)
     cold_rows = rows.join(hot, on, "left_anti")

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidlens.session import checkpoint_folder
+
 _BUCKET = "_seq_bucket"
 _CARRIED = "_seq_carried"
 _LAST = "_seq_last"
@@ -60,7 +62,10 @@ def with_previous(
     keys, order, values = list(keys), list(order), list(values)
     time = order[0]
     carried_cols = order + [v for v in values if v not in order]
-    hot = hot_key_spans(df, keys, time, max_rows)
+    # At most rows / max_rows keys: written once, so counting and joining it
+    # do not each aggregate the whole input again.
+    checkpoint_folder(df.sparkSession)
+    hot = hot_key_spans(df, keys, time, max_rows).checkpoint(eager=True)
     n_hot = hot.count()
     if n_hot == 0:
         w = Window.partitionBy(*keys).orderBy(*order)

@@ -168,3 +168,24 @@ def test_stream_scores_follow_changed_features(spark, scratch_dir):
     _land(landing, late, 2, 10)
     out = ST.stream_score_bidders(stream_source(spark, landing, BID_SCHEMA), work, model, test, cfg)
     assert _close(out, score(model, scoring_set(test, feats)))
+
+
+def test_affected_bidders_follow_shared_auctions(spark):
+    from bidlens.config import BidConfig
+    from bidlens.plans.features import affected_bidders, bidder_features, refreshed_raw
+
+    T = 9_640_000_000_000_000
+    old = [(1, "x", "a1", None, "d", T, "in", "i", "u"), (2, "y", "a1", None, "d", T + 5, "in", "i", "u"),
+           (3, "z", "a2", None, "d", T + 7, "in", "i", "u"), (4, "w", "a3", None, "d", T + 9, "in", "i", "u"),
+           (5, "y", "a3", None, "d", T + 11, "in", "i", "u")]
+    # a late bid into a1: x and y share that auction, z and w do not
+    new = [(6, "x", "a1", None, "d", T + 2, "ng", "j", "u")]
+    every = spark.createDataFrame(old + new, BID_SCHEMA)
+    fresh = spark.createDataFrame(new, BID_SCHEMA)
+    assert {r.bidder_id for r in affected_bidders(every, fresh).collect()} == {"x", "y"}
+    cfg = BidConfig()
+    before, _ = refreshed_raw(None, spark.createDataFrame(old, BID_SCHEMA), None, cfg)
+    after, _ = refreshed_raw(before, every, fresh, cfg)
+    full, _ = refreshed_raw(None, every, None, cfg)
+    assert _same(after.select(*sorted(full.columns)), full.select(*sorted(full.columns)))
+    assert {r.bidder_id for r in bidder_features(every, cfg).collect()} == {"x", "y", "z", "w"}

@@ -59,3 +59,19 @@ def test_with_previous_crosses_buckets(spark, max_rows):
         assert prev[i] == (pt, pi)
     assert prev[ordered[0][1]] == (None, None)
     assert prev[100] == (None, None)
+
+
+@pytest.mark.parametrize("max_rows", [2, 5])
+def test_with_previous_splits_a_burst(spark, max_rows):
+    # one busy key: most rows packed into a short burst, a few spread far apart, ties inside the burst
+    times = [1000 + (i // 3) for i in range(60)] + [0, 10 ** 9, 2 * 10 ** 9, 3 * 10 ** 9]
+    rows = [("k", t, i) for i, t in enumerate(times)] + [("j", 7, 500), ("j", 7, 501)]
+    df = spark.createDataFrame(rows, "k string, time long, id long").repartition(3)
+    out = with_previous(df, ["k"], ["time", "id"], [], max_rows).collect()
+    prev = {r.id: (r.prev_time, r.prev_id) for r in out}
+    assert len(prev) == len(rows)
+    for key in ("k", "j"):
+        ordered = sorted([(t, i) for k, t, i in rows if k == key])
+        assert prev[ordered[0][1]] == (None, None)
+        for (pt, pi), (t, i) in zip(ordered, ordered[1:]):
+            assert prev[i] == (pt, pi)

@@ -48,7 +48,7 @@ class BidConfig:
     # Range partitions for exact quantiles; None means spark.sql.shuffle.partitions.
     quantile_partitions: int | None = None
     # Groups with more values than this get ranked across tasks instead of
-    # being merged into one exact-percentile buffer.
+    # being sorted into one array in one task.
     quantile_hot_group: int = 1_000_000
     # Score given to test bidders without any bid.
     default_score: float = 0.0

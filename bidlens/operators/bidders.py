@@ -160,7 +160,7 @@ SWITCH_QUANTILES = {f"med_sw_{a}": (f"sw_{a}", 0.5) for a in SWITCH_ATTRS}
 
 
 def busy_bidders(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
-    """Bidders with more bids than the exact-percentile group limit.
+    """Bidders with more bids than the limit for sorting a group in one task.
 
     A bidder has fewer gaps, switch gaps or auction delays than bids, so these
     are a superset of the groups that need ranking, found by a cheap count.

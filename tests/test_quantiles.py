@@ -75,3 +75,20 @@ def test_with_previous_splits_a_burst(spark, max_rows):
         assert prev[ordered[0][1]] == (None, None)
         for (pt, pi), (t, i) in zip(ordered, ordered[1:]):
             assert prev[i] == (pt, pi)
+
+
+def test_burst_pieces_stay_near_the_row_bound(spark):
+    from pyspark.sql import functions as F
+
+    from bidlens.operators import sequence as S
+
+    # a made-up busy key: a dense burst of distinct times plus a few far-away rows
+    times = [5000 + i for i in range(200)] + [0, 10 ** 9, 2 * 10 ** 9]
+    df = spark.createDataFrame([("k", t, i) for i, t in enumerate(times)], "k string, time long, id long")
+    max_rows = 10
+    hot = S.hot_key_spans(df, ["k"], "time", max_rows).withColumn("_seq_hot", F.lit(True))
+    rows = df.join(hot, ["k"], "left").withColumn(S._BUCKET, F.expr("(time - _t0) div _w"))
+    sizes = [r["count"] for r in S._split_overfull(rows, ["k"], "time", max_rows)
+             .groupBy(S._BUCKET, S._SUB).count().collect()]
+    assert sum(sizes) == len(times)
+    assert max(sizes) <= 2 * max_rows

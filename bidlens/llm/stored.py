@@ -1,0 +1,14 @@
+"""Tables written once and read several times."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from bidlens.session import run_folder
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as Parquet in a fresh folder below the session's shared checkpoint folder."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

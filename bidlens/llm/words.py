@@ -84,3 +84,26 @@ def gather_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
+
+
+class WordTable:
+    """Values computed once for each distinct word of a task and looked up for every occurrence.
+
+    ``describe`` turns a list of words into arrays with one entry per word.  The table starts anew
+    once it holds more than ``limit`` words, which bounds its memory.
+    """
+
+    def __init__(self, describe, limit: int = 300_000):
+        self.describe, self.limit = describe, limit
+        self.codes, self.columns = WordCodes(), None
+
+    def look_up(self, documents: list[list[bytes]]) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """A code for each word of all documents in order, and the arrays that the codes index."""
+        if len(self.codes) > self.limit:
+            self.codes, self.columns = WordCodes(), None
+        codes = self.codes.encode(documents)
+        fresh = self.codes.take_fresh()
+        if fresh or self.columns is None:
+            new = self.describe(fresh)
+            self.columns = new if self.columns is None else tuple(map(np.concatenate, zip(self.columns, new)))
+        return codes, self.columns

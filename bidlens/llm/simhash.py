@@ -58,15 +58,15 @@ def fingerprints(texts: list[bytes], length: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def document_fingerprints(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) for every row; bits is the fingerprint as a signed 64-bit number."""
+    """(doc_id, bits, text_hash) for every row; bits is the fingerprint as a signed 64-bit number, text_hash Spark's xxhash64."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(fingerprints(texts, length).view(np.int64))], names=["doc_id", "bits"]
-            )
+            hashes = np.array([xxhash.xxh64_intdigest(t, SEED) for t in texts], np.uint64)
+            columns = [fingerprints(texts, length).view(np.int64), hashes.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], names=["doc_id", "bits", "text_hash"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, bits long")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, bits long, text_hash long")
 
 
 def _halves() -> Column:
@@ -87,15 +87,36 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return found.where(f"bit_count(a ^ b) <= {max_bits} and (not same or a < b)").select("a", "b")
 
 
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(bits, root, component_id) for every distinct fingerprint; root names its group."""
+    roots = connected_components(close_pairs(prints, max_bits))
+    first = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    rooted = first.join(roots, F.col("bits") == F.col("node"), "left").selectExpr("bits", "first", "coalesce(root, bits) root")
+    return rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").drop("first")
+
+
 def group_near_copies(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that links reach; null when no document there has an id.
     """
     prints = document_fingerprints(docs, length).checkpoint()
-    roots = connected_components(close_pairs(prints, max_bits))
-    first = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    rooted = first.join(roots, F.col("bits") == F.col("node"), "left").selectExpr("bits", "first", "coalesce(root, bits) root")
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("bits", "component_id")
-    return prints.join(groups, "bits").selectExpr("doc_id", "lower(lpad(hex(bits), 16, '0')) fingerprint", "component_id")
+    return prints.join(_grouped(prints, max_bits), "bits").selectExpr(
+        "doc_id", "lower(lpad(hex(bits), 16, '0')) fingerprint", "component_id"
+    )
+
+
+def keep_one_of_each_group(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs``, all columns, with one row of each group: that with the smallest doc_id, null ids last."""
+    prints = document_fingerprints(docs, length).checkpoint()
+    rows = prints.join(_grouped(prints, max_bits), "bits").groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    first = rows.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"))
+    marked = rows.join(first, "root").selectExpr(
+        "doc_id _doc", "text_hash _text", "copies", "doc_id <=> first.doc_id and text_hash = first.text_hash chosen"
+    ).checkpoint()
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_text"))
+    kept = docs.join(marked.where("not chosen or copies > 1"), same, "left_anti")
+    repeated = marked.where("chosen and copies > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -203,18 +203,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.col("text_hash").alias("_hash"), F.col("n_bytes").alias("_bytes"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")
     )
     joined = docs.join(runs, (F.xxhash64("text") == F.col("_hash")) & (F.octet_length("text") == F.col("_bytes")), "left")
-    at = docs.columns.index("text")
+    names, at = docs.columns, docs.columns.index("text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches):
-            old, starts, ends = part.column(at), part.column(len(docs.columns)), part.column(len(docs.columns) + 1)
+            old, starts, ends = part.column(at), part.column(len(names)), part.column(len(names) + 1)
             new = [
                 t.as_py() if not a.is_valid else keep(b, a.as_py(), e.as_py()).decode("utf-8", "ignore")
                 for t, b, a, e in zip(old, texts, starts, ends)
             ]
-            columns = [part.column(i) for i in range(len(docs.columns))]
+            columns = [part.column(i) for i in range(len(names))]
             columns[at] = pa.array(new, old.type)
-            out = pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            out = pa.RecordBatch.from_arrays(columns, names=names)
             yield out.filter(pa.array([not (a.is_valid and not n) for n, a in zip(new, starts)], pa.bool_()))
 
     cut = joined.drop("_hash", "_bytes").mapInArrow(run, docs.schema)

@@ -10,10 +10,11 @@ only with those that are not unique:
    text is compared, its anchor: the position with the smallest short name among
    those where a short string still fits into a whole one.  The anchor depends on
    the string alone, so equal strings have equal anchors in equal places.
-2. Stretches.  All whole strings that share an anchor start next to each other.
-   Where that entire stretch occurs again, all of them repeat.
-3. Whole names.  Where an anchor has differing stretches, each start in one copy
-   of every differing stretch gets a name of ``length`` bytes.
+2. Longer names.  All whole strings that share an anchor start next to each other.
+   Where that entire stretch of starts occurs again, all of them repeat.  Where an
+   anchor has differing stretches, one copy of each is cut into steps of a few
+   starts, compared by the bytes that all strings of a step have in common.
+3. Whole names.  Steps that differ in turn are compared start by start.
 
 Equal texts share all results, which are kept per text, not per row.  Null and
 empty texts have nothing to remove.  Positions are bytes of the UTF-8 text.
@@ -39,19 +40,27 @@ BLOCK_BYTES = 1 << 19
 POSITION = np.uint64(0xFFFFFFFF)
 # Identifies a text: its hash and its size.
 TEXT = ["text_hash", "n_bytes"]
-ANCHORS = "name long, stretch long, text_hash long, n_bytes long, first int, width int"
+# Starts in a row: the name of what their strings share, the name of all they cover, where they are, and how far
+# behind the first the anchor is.
+STARTS = "core long, hull long, text_hash long, n_bytes long, first int, width int, lead int"
+START_NAMES = ["core", "hull", *TEXT, "first", "width", "lead"]
 
 
 def _short(length: int) -> int:
     return -(-length // 3)
 
 
-def _whole_names(short: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Names of the strings of ``length`` bytes that start at ``at``, from three short names that cover them."""
-    rest = length - _short(length)
+def _long_names(short: np.ndarray, at: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Names of the strings of ``size`` bytes that start at ``at``, each from three short names that cover it."""
+    rest = size - _short(length)
     return mix(mix(short[at], short[at + rest // 2]), short[at + rest])
 
 
+def _hulls(short: np.ndarray, first: np.ndarray, width: np.ndarray, length: int) -> np.ndarray:
+    ends = mix(_long_names(short, first, length, length), _long_names(short, first + width - 1, length, length))
+    return mix(ends, width.astype(np.uint64))
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     size = 1
     while size < width:
@@ -62,11 +71,11 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def text_anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """(text number, name, stretch, first, width) of every anchor; its stretch of starts is first to first + width - 1."""
+    """(text number, core, hull, first, width, lead) of each anchor's starts, first to first + width - 1."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     counts = np.maximum(sizes - length + 1, 0)
     if not counts.sum():
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     begins = np.cumsum(sizes) - sizes
     starts = gather_runs(begins, counts)
     short = window_names(np.frombuffer(b"".join(texts), np.uint8), _short(length))
@@ -75,46 +84,80 @@ def text_anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     run = np.concatenate([[0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1])
     width = np.diff(np.append(run, len(anchor)))
     first = starts[run]
-    ends = mix(_whole_names(short, first, length), _whole_names(short, first + width - 1, length))
     text = np.searchsorted(begins + sizes, first, side="right")
-    return text, short[anchor[run]].view(np.int64), mix(ends, width.astype(np.uint64)).view(np.int64), first - begins[text], width
+    return text, short[anchor[run]], _hulls(short, first, width, length), first - begins[text], width, anchor[run] - first
+
+
+def _rows(core, hull, text_hash, n_bytes, first, width, lead) -> list[pa.Array]:
+    kinds = [np.int64] * 4 + [np.int32] * 3
+    return [pa.array(x.view(k) if x.dtype == np.uint64 else x.astype(k)) for x, k in zip((core, hull, text_hash, n_bytes, first, width, lead), kinds)]
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches, limit=BLOCK_BYTES):
             texts = [t for t in texts if len(t) >= length]
-            text, name, stretch, first, width = text_anchors(texts, length)
-            hashes = np.array([xxhash.xxh64_intdigest(t, SEED) for t in texts], np.uint64).view(np.int64)
+            text, core, hull, first, width, lead = text_anchors(texts, length)
+            hashes = np.array([xxhash.xxh64_intdigest(t, SEED) for t in texts], np.uint64)
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            columns = [name, stretch, hashes[text], sizes[text], first.astype(np.int32), width.astype(np.int32)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["name", "stretch", *TEXT, "first", "width"])
+            yield pa.RecordBatch.from_arrays(_rows(core, hull, hashes[text], sizes[text], first, width, lead), names=START_NAMES)
 
-    return docs.select("text").mapInArrow(run, ANCHORS)
+    return docs.select("text").mapInArrow(run, STARTS)
 
 
-def _repeated_starts(samples: DataFrame, length: int) -> DataFrame:
-    """(name, stretch, offsets): the starts in each sampled stretch whose whole string is in another place too."""
+def _cut(samples: DataFrame, step: int, length: int) -> DataFrame:
+    """The starts of ``samples`` (text_hash, n_bytes, text, starts) in steps of at most ``step``, with what they are cut from."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_chunks(batches, limit=BLOCK_BYTES):
-            stretches = part.column(1)
-            count = np.diff(stretches.offsets.to_numpy())
-            fields = [f.to_numpy() for f in stretches.flatten().flatten()]
+        for part, texts in text_chunks(batches, column="text", limit=BLOCK_BYTES):
+            starts = part.column(3)
+            core, hull, first, width, lead = (f.to_numpy() for f in starts.flatten().flatten())
+            text = np.repeat(np.arange(len(texts)), np.diff(starts.offsets.to_numpy()))
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             short = window_names(np.frombuffer(b"".join(texts), np.uint8), _short(length))
-            name, stretch, first, width = fields
-            begin = np.repeat(np.cumsum(sizes) - sizes, count) + first
-            names = _whole_names(short, gather_runs(begin, width), length).view(np.int64)
-            offset = gather_runs(np.zeros(len(width), np.int64), width).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (names, np.repeat(name, width), np.repeat(stretch, width), offset)],
-                names=["whole", "name", "stretch", "offset"],
-            )
+            # Steps are counted from the anchor, so equal strings fall into equal steps.
+            lowest = (lead - width + 1) // step
+            count = lead // step - lowest + 1
+            of, number = np.repeat(np.arange(len(core)), count), gather_runs(lowest, count)
+            begin = np.maximum(0, lead[of] - number * step - step + 1)
+            own = np.minimum(width[of] - 1, lead[of] - number * step) - begin + 1
+            place = (np.cumsum(sizes) - sizes)[text[of]] + first[of]
+            shared = mix(_long_names(short, place + lead[of] - number * step, length - step + 1, length), number.astype(np.uint64))
+            keys = [part.column(k).to_numpy()[text[of]] for k in (0, 1)]
+            rows = _rows(shared, _hulls(short, place + begin, own, length), *keys, first[of] + begin, own, lead[of] - begin)
+            yield pa.RecordBatch.from_arrays([*rows, pa.array(core[of]), pa.array(hull[of]), pa.array(begin.astype(np.int32))],
+                                             names=[*START_NAMES, "from_core", "from_hull", "begin"])
+
+    return samples.select(*TEXT, "text", "starts").mapInArrow(run, STARTS + ", from_core long, from_hull long, begin int")
+
+
+def _repeated_starts(rows: DataFrame, texts: DataFrame, steps: list[int], length: int) -> DataFrame:
+    """(core, hull, runs): which starts of each distinct hull in ``rows`` have a string that is elsewhere too, as (at, n)."""
+    hulls = rows.groupBy("core", "hull", "width", "lead").agg(F.count("*").alias("copies"), F.min(F.struct(*TEXT, "first")).alias("sample"))
+    if steps:
+        hulls = hulls.checkpoint()
+    again = hulls.where("copies > 1").select("core", "hull", F.expr("array(struct(0 as at, width as n))").alias("runs"))
+    if not steps:
+        return again
+    differing = hulls.groupBy("core").count().where("count > 1").select("core")
+    samples = (
+        hulls.join(differing, "core", "left_semi")
+        .groupBy("sample.text_hash", "sample.n_bytes")
+        .agg(F.collect_list(F.struct("core", "hull", "sample.first", "width", "lead")).alias("starts"))
+    )
+    finer = stored(_cut(samples.join(texts, TEXT), steps[0], length), "starts")
+    shared = _not_unique(finer)
+    found = _repeated_starts(shared, texts, steps[1:], length)
+    single = (
+        shared.join(found, ["core", "hull"]).groupBy("from_core", "from_hull")
+        .agg(F.flatten(F.collect_list(F.expr("transform(runs, x -> struct(x.at + begin as at, x.n as n))"))).alias("runs"))
+        .selectExpr("from_core core", "from_hull hull", "runs")
+    )
+    return again.union(single.join(hulls.where("copies = 1").select("core", "hull"), ["core", "hull"], "left_semi"))
+
 
-    starts = stored(samples.select("text", "stretches").mapInArrow(run, "whole long, name long, stretch long, offset int"), "starts")
-    again = starts.groupBy("whole").count().where("count > 1").select("whole")
-    return starts.join(again, "whole", "left_semi").groupBy("name", "stretch").agg(F.collect_list("offset").alias("offsets"))
+def _not_unique(rows: DataFrame) -> DataFrame:
+    return rows.join(rows.groupBy("core").count().where("count > 1").select("core"), "core", "left_semi")
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -123,19 +166,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text_hash and n_bytes identify the text (Spark's xxhash64 and octet_length); starts and ends are
     the removed runs, n_removed their bytes, and kept_sha256 the digest of what stays.
     """
-    anchors = stored(_anchors(docs, length), "anchors")
-    again = anchors.groupBy("name").count().where("count > 1").select("name")
-    anchors = stored(anchors.join(again, "name", "left_semi"), "repeated-anchors")
-
-    stretches = anchors.groupBy("name", "stretch", "width").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*TEXT, "first")).alias("sample")
-    )
-    differing = stretches.groupBy("name").count().where("count > 1").select("name")
-    samples = (
-        stretches.join(differing, "name", "left_semi")
-        .groupBy("sample.text_hash", "sample.n_bytes")
-        .agg(F.collect_list(F.struct("name", "stretch", "sample.first", "width")).alias("stretches"))
-    )
+    anchors = stored(_not_unique(stored(_anchors(docs, length), "anchors")), "repeated-anchors")
     texts = (
         docs.select(F.expr("xxhash64(text)").alias("text_hash"), F.expr("cast(octet_length(text) as long)").alias("n_bytes"), "text")
         .where(F.col("n_bytes") >= length)
@@ -143,15 +174,10 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .join(anchors.select(*TEXT).distinct(), TEXT, "left_semi")
     )
     texts = stored(texts, "texts")
-    starts = _repeated_starts(samples.join(texts, TEXT), length)
-
-    found = (
-        stretches.where("copies > 1").select("name", "stretch", F.expr("sequence(0, width - 1)").alias("offsets"))
-        .union(stretches.where("copies = 1").select("name", "stretch").join(starts, ["name", "stretch"]))
-    )
+    found = _repeated_starts(anchors, texts, [max(1, length // 12), 1], length)
     covered = (
-        anchors.select("name", "stretch", *TEXT, "first").distinct().join(found, ["name", "stretch"])
-        .groupBy(*TEXT).agg(F.flatten(F.collect_list(F.expr("transform(offsets, x -> x + first)"))).alias("covered"))
+        anchors.select("core", "hull", *TEXT, "first").distinct().join(found, ["core", "hull"])
+        .groupBy(*TEXT).agg(F.flatten(F.collect_list(F.expr("transform(runs, x -> struct(x.at + first as at, x.n as n))"))).alias("covered"))
     )
     return texts.join(covered, TEXT).select(*TEXT, "text", "covered").mapInArrow(
         _runs(length), "text_hash long, n_bytes long, starts array<long>, ends array<long>, n_removed long, kept_sha256 string"
@@ -163,9 +189,11 @@ def _runs(length: int):
         for part, texts in text_chunks(batches):
             rows = []
             for text, hit in zip(texts, part.column(3)):
-                at = np.unique(hit.values.to_numpy())
-                gap = np.flatnonzero(np.diff(at) > length)
-                starts, ends = at[np.append(0, gap + 1)].tolist(), (at[np.append(gap, len(at) - 1)] + length).tolist()
+                first, count = (f.to_numpy() for f in hit.values.flatten())
+                order = np.argsort(first)
+                first, end = first[order], np.maximum.accumulate((first + count - 1 + length)[order])
+                gap = np.flatnonzero(first[1:] > end[:-1])
+                starts, ends = first[np.append(0, gap + 1)].tolist(), end[np.append(gap, len(end) - 1)].tolist()
                 kept = keep(text, starts, ends)
                 rows.append((starts, ends, len(text) - len(kept), hashlib.sha256(kept).hexdigest()))
             columns = list(zip(*rows)) if rows else [[]] * 4

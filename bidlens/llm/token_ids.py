@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from bidlens.llm.words import WordCodes, gather_runs
 
 # Words whose ids a worker remembers; beyond that it starts anew.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_400_000
 _MARKS = ".,;:!?"
 
 
@@ -54,14 +54,23 @@ class TextEncoder:
             word = word.encode().decode("latin-1").translate(self.letters)
         return [t.id for t in self.tokenizer.model.tokenize(word)]
 
-    def _word(self, word: bytes) -> list[int]:
-        text = word.decode()
-        if self.direct:
-            stem = text.rstrip(_MARKS)
+    def _words(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of each word."""
+        if not self.direct:
+            return [self._ids(w.decode()) for w in words]
+        tokenize, letters, marks, out = self.tokenizer.model.tokenize, self.letters, self._marks, []
+        for text in map(bytes.decode, words):
+            stem = text if text.isalpha() else text.rstrip(_MARKS)
+            if stem.isascii() and stem.isalpha() and stem.islower():
+                ids = [t.id for t in tokenize(stem)]
             # Up to U+017F letters are single code points whose case and composition are settled.
-            if stem.isalpha() and stem.islower() and (stem.isascii() or max(stem) < "\u0180"):
-                return self._model(stem) + (self._marks(text[len(stem) :]) if len(stem) < len(text) else [])
-        return self._ids(text)
+            elif stem.isalpha() and stem.islower() and max(stem) < "\u0180":
+                ids = [t.id for t in tokenize(stem.encode().decode("latin-1").translate(letters))]
+            else:
+                out.append(self._ids(text))
+                continue
+            out.append(ids if stem is text else ids + marks(text[len(stem) :]))
+        return out
 
     @lru_cache(maxsize=10_000)
     def _marks(self, marks: str) -> list[int]:
@@ -81,7 +90,7 @@ class TextEncoder:
             self._forget()
         documents = [(self._fold(t) if self.folds else t).split() for t in texts]
         codes = self.codes.encode(documents)
-        fresh = [self._word(w) for w in self.codes.take_fresh()]
+        fresh = self._words(self.codes.take_fresh())
         if fresh:
             sizes = np.fromiter(map(len, fresh), np.int64, len(fresh))
             self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])

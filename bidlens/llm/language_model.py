@@ -24,7 +24,7 @@ known and every score is 0.  Repeated rows are scored alike.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -164,8 +164,12 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, chance: np
     return tables, correction
 
 
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, first) if len(first) else np.zeros(0, np.int64)
+
+
 class Seats:
-    """All restaurants' tables that serve the words of one bucket, with averaged probabilities after ``run``."""
+    """All restaurants' tables that serve the words of one bucket."""
 
     def __init__(self, words: np.ndarray, per_word: np.ndarray, contexts: np.ndarray, counts: np.ndarray, totals: Totals, seed: int):
         self.words, self.totals, self.chance = words, totals, np.random.default_rng(seed)
@@ -178,41 +182,50 @@ class Seats:
         parent_word = self.parent_key // PARENTS
         self.first_parent = np.searchsorted(parent_word, np.arange(len(words)))
         self.word_of_parent, self.at_parent = parent_word, self.parent_key % PARENTS
-        self.count_of_word = np.add.reduceat(self.count, np.searchsorted(self.word, np.arange(len(words)))) if len(words) else np.zeros(0, np.int64)
+        self.count_of_word = _sums(self.count, np.searchsorted(self.word, np.arange(len(words))))
 
     def run(self, burn_in: int = BURN_IN, samples: int = SAMPLES) -> Seats:
-        if not len(self.words):
-            self.tables, self.parent_tables, self.customers = (np.zeros(0, np.int64),) * 3
-            self.p, self.p_parent, self.p_root = (np.zeros(0),) * 3
-            return self
+        """Sample seatings against the totals; ``kept`` has those after ``burn_in``.  The seed makes a repeated run give the same."""
         t = self.totals
-        d_root, d_parent, d = t.discounts
+        _, d_parent, d = t.discounts
         new, new_parent, _ = t.back_off()
-        size = STRENGTH + t.customers[self.context]
-        parent_size = STRENGTH + t.tables.reshape(PARENTS, PER_PARENT).sum(1)[self.at_parent]
-        root_size = STRENGTH + t.parent_tables.sum()
+        size, parent_size, root_size = self._sizes(t)
         tables, correction = np.ones(len(self.count), np.int64), np.full(len(self.count), -np.inf)
-        customers = np.add.reduceat(tables, self.first)
-        parent_tables = np.ones(len(customers), np.int64)
-        at_root = np.add.reduceat(parent_tables, self.first_parent)
-        sums = [np.zeros(len(x)) for x in (tables, parent_tables, at_root)]
+        state = self._state(tables, np.ones(len(self.first), np.int64))
+        self.kept = []
         for sweep in range(burn_in + samples):
-            p_root = (at_root - d_root) / root_size
-            lower = new_parent[self.at_parent] * p_root[self.word_of_parent]
-            p_parent = (customers - d_parent * parent_tables) / parent_size + lower
-            upper = new[self.context] * p_parent[self.parent]
-            if sweep >= burn_in:
-                p = (self.count - d * tables) / size + upper
-                for total, value in zip(sums, (p, p_parent, p_root)):
-                    total += value / samples
+            _, parent_tables, customers, at_root = state
+            lower = new_parent[self.at_parent] * ((at_root - t.discounts[0]) / root_size)[self.word_of_parent]
+            upper = new[self.context] * ((customers - d_parent * parent_tables) / parent_size + lower)[self.parent]
             proposed, log = seat(self.count, upper * size, d, self.chance)
             taken = np.log(self.chance.random(len(log))) < log - correction
             tables, correction = np.where(taken, proposed, tables), np.where(taken, log, correction)
-            customers = np.add.reduceat(tables, self.first)
-            parent_tables, _ = seat(customers, lower * parent_size, d_parent, self.chance)
-            at_root = np.add.reduceat(parent_tables, self.first_parent)
-        self.tables, self.parent_tables, self.customers, self.at_root = tables, parent_tables, customers, at_root
-        self.p, self.p_parent, self.p_root = sums
+            customers = _sums(tables, self.first)
+            state = self._state(tables, seat(customers, lower * parent_size, d_parent, self.chance)[0])
+            if sweep >= burn_in:
+                self.kept.append(state)
+        return self
+
+    def _state(self, tables: np.ndarray, parent_tables: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(tables, parents' tables, parents' customers, the root's customers)."""
+        return tables, parent_tables, _sums(tables, self.first), _sums(parent_tables, self.first_parent)
+
+    def _sizes(self, t: Totals) -> tuple[np.ndarray, np.ndarray, float]:
+        parents = t.tables.reshape(PARENTS, PER_PARENT).sum(1)
+        return STRENGTH + t.customers[self.context], STRENGTH + parents[self.at_parent], STRENGTH + t.parent_tables.sum()
+
+    def average(self, totals: list[Totals]) -> Seats:
+        """Average the kept seatings' probabilities, each with the totals that all buckets' seatings add up to."""
+        self.p, self.p_parent, self.p_root = np.zeros(len(self.count)), np.zeros(len(self.first)), np.zeros(len(self.words))
+        self.new, self.new_parent, self.unseen = (np.mean(x, axis=0) for x in zip(*(t.back_off() for t in totals)))
+        for t, (tables, parent_tables, customers, at_root) in zip(totals, self.kept):
+            new, new_parent, _ = t.back_off()
+            size, parent_size, root_size = self._sizes(t)
+            p_root = (at_root - t.discounts[0]) / root_size
+            p_parent = (customers - t.discounts[1] * parent_tables) / parent_size + new_parent[self.at_parent] * p_root[self.word_of_parent]
+            self.p += ((self.count - t.discounts[2] * tables) / size + new[self.context] * p_parent[self.parent]) / len(totals)
+            self.p_parent += p_parent / len(totals)
+            self.p_root += p_root / len(totals)
         return self
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,12 +237,11 @@ class Seats:
 
     def probability(self, at: np.ndarray, known: np.ndarray, context: np.ndarray) -> np.ndarray:
         """Of word number ``at`` in each context; of any new word where not ``known``."""
-        new, new_parent, unseen = self.totals.back_off()
         context = context.astype(np.int64)
         parent = context // PER_PARENT
-        p = new_parent[parent] * np.where(known, self.p_root[at] if len(self.words) else 0, unseen)
+        p = self.new_parent[parent] * np.where(known, self.p_root[at] if len(self.words) else 0, self.unseen)
         for keys, key, value, above in (
-            (self.parent_key, at * PARENTS + parent, self.p_parent, None), (self.key, at * CONTEXTS + context, self.p, new[context]),
+            (self.parent_key, at * PARENTS + parent, self.p_parent, None), (self.key, at * CONTEXTS + context, self.p, self.new[context]),
         ):
             p = p if above is None else above * p
             if len(keys):
@@ -250,41 +262,52 @@ _ONCE = _WORDS + 1  # numbers of seats with one and with two customers, for each
 _SUMS = _ONCE + 6
 
 
-def _round(counts: DataFrame, totals: Totals | None) -> Totals:
-    """Seat all words against ``totals`` and add up the new ones; the first time every pair has one table."""
+def _round(counts: DataFrame, totals: Totals | None) -> list[Totals]:
+    """Seat all words against ``totals`` and add up each kept seating; the first time every pair has one table."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(_SUMS, np.int64)
+        sums = np.zeros((SAMPLES, _SUMS), np.int64)
         for batch in batches:
             for row in batch.to_pylist():
                 seats = _seats(row, totals)
-                if totals:
-                    seats.run()
-                else:
-                    seats.tables, seats.parent_tables = np.ones(len(seats.count), np.int64), np.ones(len(seats.first), np.int64)
-                    seats.customers = np.diff(np.append(seats.first, len(seats.count)))
-                    seats.at_root = np.diff(np.append(seats.first_parent, len(seats.first)))
-                sums[:CONTEXTS] += np.bincount(seats.context, seats.tables, CONTEXTS).astype(np.int64)
-                sums[_PARENT_TABLES:_CUSTOMERS] += np.bincount(seats.at_parent, seats.parent_tables, PARENTS).astype(np.int64)
-                sums[_CUSTOMERS:_WORDS] += np.bincount(seats.context, seats.count, CONTEXTS).astype(np.int64)
-                sums[_WORDS] += len(seats.words)
-                for level, held in enumerate((seats.at_root, seats.customers, seats.count)):
-                    sums[_ONCE + 2 * level : _ONCE + 2 * level + 2] += [(held == 1).sum(), (held == 2).sum()]
-        place = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(sums[place])], names=["place", "n"])
-
-    sums = np.zeros(_SUMS, np.int64)
-    for r in counts.mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
-        sums[r["place"]] = r["n"]
-    once = sums[_ONCE:].reshape(3, 2).astype(float)
-    discounts = tuple(np.clip((once[:, 0] + 1) / (once[:, 0] + 2 * once[:, 1] + 2), 0.05, 0.95).tolist())
-    customers = sums[_CUSTOMERS:_WORDS]
-    return Totals(int(customers.sum()), int(sums[_WORDS]), customers, sums[:CONTEXTS], sums[_PARENT_TABLES:_CUSTOMERS], discounts)
-
-
-def _hot_words(counts: DataFrame, totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                kept = seats.run().kept if totals else [seats._state(np.ones(len(seats.count), np.int64), np.ones(len(seats.first), np.int64))]
+                for own, (tables, parent_tables, customers, at_root) in zip(sums, kept):
+                    own[:CONTEXTS] += np.bincount(seats.context, tables, CONTEXTS).astype(np.int64)
+                    own[_PARENT_TABLES:_CUSTOMERS] += np.bincount(seats.at_parent, parent_tables, PARENTS).astype(np.int64)
+                    own[_CUSTOMERS:_WORDS] += np.bincount(seats.context, seats.count, CONTEXTS).astype(np.int64)
+                    own[_WORDS] += len(seats.words)
+                    for level, held in enumerate((at_root, customers, seats.count)):
+                        own[_ONCE + 2 * level : _ONCE + 2 * level + 2] += [(held == 1).sum(), (held == 2).sum()]
+        sample, place = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(sample), pa.array(place), pa.array(sums[sample, place])], names=["sample", "place", "n"])
+
+    sums = np.zeros((SAMPLES if totals else 1, _SUMS), np.int64)
+    for r in counts.mapInArrow(run, "sample long, place long, n long").groupBy("sample", "place").agg(F.sum("n").alias("n")).collect():
+        sums[r["sample"], r["place"]] = r["n"]
+    out = []
+    for own in sums:
+        once = own[_ONCE:].reshape(3, 2).astype(float)
+        discounts = tuple(np.clip((once[:, 0] + 1) / (once[:, 0] + 2 * once[:, 1] + 2), 0.05, 0.95).tolist())
+        customers = own[_CUSTOMERS:_WORDS]
+        out.append(Totals(int(customers.sum()), int(own[_WORDS]), customers, own[:CONTEXTS], own[_PARENT_TABLES:_CUSTOMERS], discounts))
+    return out
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Pair counts, the totals to sample seatings against, and what the sampled seatings add up to."""
+
+    counts: DataFrame
+    totals: Totals
+    samples: list[Totals]
+    buckets: int
+
+
+def _hot_words(model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, counts, log10 probabilities by context) of the fewer than HOT words that fill over 1/HOT of the corpus each."""
 
+    totals, samples = model.totals, model.samples
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every = np.arange(CONTEXTS)
         for batch in batches:
@@ -292,35 +315,30 @@ def _hot_words(counts: DataFrame, totals: Totals) -> tuple[np.ndarray, np.ndarra
                 seats = _seats(row, totals)
                 hot = np.flatnonzero(seats.count_of_word * HOT > totals.tokens)
                 if len(hot):
-                    seats.run()
+                    seats.run().average(samples)
                 for at in hot:
                     p = np.log10(seats.probability(np.full(CONTEXTS, at), np.ones(CONTEXTS, bool), every)).astype("<f4")
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([seats.words[at].astype(np.int64)]), pa.array([seats.count_of_word[at]]), *_binary(p)], names=["word", "n", "p"]
                     )
 
-    rows = counts.mapInArrow(run, "word long, n long, p binary").collect()
+    rows = model.counts.mapInArrow(run, "word long, n long, p binary").collect()
     rows.sort(key=lambda r: r["word"] % (1 << 64))
     table = np.array([np.frombuffer(r["p"], "<f4") for r in rows]).reshape(len(rows), CONTEXTS)
     return np.array([r["word"] for r in rows], np.int64).view(np.uint64), np.array([r["n"] for r in rows], np.int64), table
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    counts: DataFrame
-    totals: Totals
-    buckets: int
-
-
 def train(docs: DataFrame, rounds: int = 2) -> LanguageModel:
     """Count all of ``docs`` (text) and sample the restaurants' totals in ``rounds`` rounds."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 6
     counts = stored(count_pairs(docs, buckets), "word-counts")
-    totals = _round(counts, None)
-    for _ in range(rounds):
-        totals = _round(counts, totals)
-    return LanguageModel(counts, totals, buckets)
+    totals = _round(counts, None)[-1]
+    for _ in range(rounds - 1):
+        totals = _round(counts, totals)[-1]
+    # Scoring repeats this last round's seatings, so their sums keep its discounts.
+    samples = [replace(t, discounts=totals.discounts) for t in _round(counts, totals)]
+    return LanguageModel(counts, totals, samples, buckets)
 
 
 # Tokens of a block of documents that belong to one bucket of words: the distinct words, tokens per word, and each
@@ -342,8 +360,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Scores are log10 probabilities: ``score`` the model's, ``base_score`` that of single words with one
     added to each count.
     """
-    totals, buckets = model.totals, model.buckets
-    hot, hot_counts, hot_scores = _hot_words(model.counts, totals)
+    totals, samples, buckets = model.totals, model.samples, model.buckets
+    hot, hot_counts, hot_scores = _hot_words(model)
     whole = totals.tokens + totals.words + 1
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -375,7 +393,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_bucket(counts: pa.Table, tokens: pa.Table) -> pa.Table:
         none = {"bucket": 0, **{c: b"" for c in COUNT_NAMES[1:]}}
-        seats = _seats((counts.to_pylist() or [none])[0], totals).run()
+        seats = _seats((counts.to_pylist() or [none])[0], totals).run().average(samples)
         documents, sums = [], []
         for words, per_word, context, document, done in zip(*(tokens[c].to_pylist() for c in TOKEN_NAMES[2:7])):
             if words is None:

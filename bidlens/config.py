@@ -74,7 +74,7 @@ class ForestConfig:
     max_depth: int = 30
     max_bins: int = 256
     # Trees fitted per explicit bootstrap bag when out-of-bag error is needed.
-    trees_per_bag: int = 250
+    trees_per_bag: int = 200
     # Bags fitted at the same time from driver threads.
     parallelism: int = 8
 

@@ -85,7 +85,7 @@ class CountTree:
         self.encoded += len(text)
         for leaf in range(first + 1, last + 1):
             self._set(leaf, "", 0)
-        self._set(first, text, int(self.encode.encode([text.encode()])[1][0]))
+        self._set(first, text, self.encode.count(text.encode()))
 
 
 def count_after_edits(docs: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:

@@ -100,6 +100,12 @@ class TextEncoder:
         so_far = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(list(map(len, documents)), dtype=np.int64))]
         return self.flat[gather_runs(self.starts[codes], sizes)], np.diff(so_far)
 
+    def count(self, text: bytes) -> int:
+        """The number of ids of a short text; new words are not remembered, so nothing grows."""
+        words = (self._fold(text) if self.folds else text).split()
+        codes = map(self.codes.get, words)
+        return sum(len(self._words([w])[0]) if c is None else int(self.sizes[c]) for w, c in zip(words, codes))
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from bidlens.config import DEFAULT, BidConfig
 from bidlens.functions.expressions import close_window_index, in_close_window
-from bidlens.operators.bidders import KEY, busy_bidders, column_medians, fill_from
+from bidlens.operators.bidders import KEY, busy_bidders, column_medians, fill_from, written_once
 from bidlens.operators.quantiles import metric_quantiles
 from bidlens.operators.sequence import with_previous
+from bidlens.session import checkpointed
 
 RESPONSE_STAT_COLUMNS = ["min_time_diff_auc", "med_time_diff_auc", "var_time_diff_auc"]
 FAST_RESPONSE_COLUMNS = ["n_zero_bid_auc", "n_four_bid_auc", "n_eight_bid_auc"]
@@ -164,7 +165,8 @@ def response_table(aseq: DataFrame, config: BidConfig = DEFAULT, busy: DataFrame
 
 
 def response_stats(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
-    table = response_table(auction_sequence(bids, config), config, busy_bidders(bids, config))
+    busy = busy_bidders(bids, config)
+    table = written_once(auction_sequence(bids, config), lambda seq: response_table(seq, config, busy))
     fills = column_medians(table, RESPONSE_STAT_COLUMNS, config)
     return fill_from(table, fills, {c: c for c in RESPONSE_STAT_COLUMNS}).select(KEY, *RESPONSE_STAT_COLUMNS)
 
@@ -212,3 +214,36 @@ def auction_bid_velocity(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFr
         F.when(F.col("last_time") > F.col("first_time"), F.col("bids").cast("double") / span).alias("bids_per_hour"),
         (F.col("_late").cast("double") / F.col("bids").cast("double")).alias("last_hour_share"),
     )
+
+
+def without_bots(bids: DataFrame, train: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
+    """Per auction: bids, those of labelled bots, and the last bidder with and without them."""
+    bots = train.where(F.col("outcome") == 1).select(KEY).distinct().withColumn("_bot", F.lit(True))
+    placed = bids.groupBy("auction", KEY).agg(F.count(F.lit(1)).alias("_n"), F.max("time").alias("_time"))
+    placed = placed.join(bots, KEY, "left")
+    bot, last = F.col("_bot").isNotNull(), F.struct((-F.col("_time")).alias("neg_time"), F.col(KEY))
+    per = placed.groupBy("auction").agg(
+        F.sum("_n").alias("bid_count"), F.coalesce(F.sum(F.when(bot, F.col("_n"))), F.lit(0)).alias("bot_bids"),
+        F.max("_time").alias("max_time"), F.min(last).alias("_last"), F.min(F.when(~bot, last)).alias("_other"),
+    )
+    return per.select(
+        "auction", F.col("bid_count").alias("bids"), "bot_bids", F.coalesce(is_closed(config), F.lit(False)).alias("closed"),
+        F.col(f"_last.{KEY}").alias("last_bidder"), F.col(f"_other.{KEY}").alias("last_other_bidder"),
+    )
+
+
+def first_bid_lead(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
+    """Per bidder: auctions it opened, and the median time from an auction's first bid to its own first bid there."""
+    joins = bids.groupBy("auction", KEY).agg(F.min("time").alias("_time"))
+    opening = joins.groupBy("auction").agg(F.min(F.struct("_time", KEY)).alias("_first"))
+    delays = checkpointed(joins.join(opening, "auction").select(
+        KEY, "auction", (F.col("_time") - F.col("_first._time")).alias("delay"),
+        F.col(KEY).eqNullSafe(F.col(f"_first.{KEY}")).alias("opens"),
+    ))
+    counts = delays.groupBy(KEY).agg(F.count(F.lit(1)).alias("auctions"), F.count_if("opens").alias("opened"))
+    values = delays.select(KEY, "auction", F.lit("delay").alias("metric"), F.col("delay").alias("v"))
+    medians = metric_quantiles(values, [KEY], "metric", "v", ["auction"], {"med_join_delay": ("delay", 0.5)},
+                               partitions=config.quantile_partitions, hot_threshold=config.quantile_hot_group)
+    return counts.join(medians, KEY, "left").select(
+        KEY, "auctions", "opened", (F.col("opened") / F.col("auctions")).alias("open_share"), "med_join_delay"
+    )

@@ -9,6 +9,9 @@ them in one ``groupBy("bidder_id")`` over one windowed pass of the log.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from bidlens.config import DEFAULT, BidConfig
 from bidlens.functions.expressions import INF, changed, period
 from bidlens.operators.quantiles import metric_quantiles
 from bidlens.operators.sequence import with_previous
+from bidlens.session import checkpointed
 
 KEY = "bidder_id"
 ENTITY_COLUMNS = {"ip_count": "ip", "dev_count": "device", "auc_count": "auction",
@@ -25,6 +29,8 @@ GAP_STAT_COLUMNS = ["max_time_diff", "q3_time_diff", "q1_time_diff", "med_time_d
 FAST_COLUMNS = ["n_zero_bid", "n_four_bid", "n_eight_bid"]
 SWITCH_RATE_COLUMNS = [f"sw_{a}" for a in SWITCH_ATTRS]
 SWITCH_LATENCY_COLUMNS = [f"med_sw_{a}" for a in SWITCH_ATTRS]
+# What per-bidder statistics need of ``bidder_sequence``; the long text columns are not among it.
+SEQUENCE_COLUMNS = [KEY, "bid_id", "time", "country", "gap", *SWITCH_RATE_COLUMNS, "pair"]
 
 
 def with_period(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
@@ -51,6 +57,19 @@ def bidder_sequence(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     return seq.withColumn("pair", F.col("gap") < F.lit(config.max_switch_gap))
 
 
+def written_once(seq: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The per-bidder table that ``build`` makes of a windowed pass, checkpointed.
+
+    The pass is kept (memory, then disk) while the table is built, as aggregates and quantiles
+    both read it, so its sort and window run once.
+    """
+    seq = seq.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return checkpointed(build(seq))
+    finally:
+        seq.unpersist()
+
+
 # ---- aggregate expressions over bidder_sequence, grouped by bidder ----
 
 def entity_counts(df: DataFrame) -> DataFrame:
@@ -307,7 +326,7 @@ GAP_FILLS = {c: c for c in GAP_STAT_COLUMNS}
 
 def gap_stats_filled(seq: DataFrame, config: BidConfig = DEFAULT, switching: bool = False,
                      busy: DataFrame | None = None) -> DataFrame:
-    table = _gap_table(seq, config, switching, busy)
+    table = written_once(seq.select(*SEQUENCE_COLUMNS), lambda kept: _gap_table(kept, config, switching, busy))
     fills = column_medians(table, GAP_STAT_COLUMNS, config)
     return fill_from(table, fills, GAP_FILLS)
 
@@ -329,7 +348,7 @@ def fast_bidder_profile(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFra
 
 def masked_gap_features(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     seq = bidder_sequence(bids, config)
-    table = seq.groupBy(KEY).agg(F.count(F.lit(1)).alias("bid_count"), *gap_aggs(), *fast_aggs(config))
+    table = checkpointed(seq.groupBy(KEY).agg(F.count(F.lit(1)).alias("bid_count"), *gap_aggs(), *fast_aggs(config)))
     fills = column_medians(table, ["sd_time_diff"], config)
     table = fill_from(table, fills, {"sd_time_diff": "sd_time_diff"})
     masked = mask_low_support(table, ["sd_time_diff", *FAST_COLUMNS], config.min_support)
@@ -352,11 +371,14 @@ def masked_switch_rates(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFra
 
 
 def switch_latency(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
-    seq = bidder_sequence(bids, config)
-    keys = seq.select(KEY).distinct()
     cols = {"med_time_diff": ("gap", 0.5), **SWITCH_QUANTILES}
-    q = bidder_quantiles(gap_quantile_values(seq, True), cols, config, busy_bidders(bids, config))
-    table = keys.join(q, KEY, "left")
+    busy = busy_bidders(bids, config)
+
+    def latencies(seq: DataFrame) -> DataFrame:
+        q = bidder_quantiles(gap_quantile_values(seq, True), cols, config, busy)
+        return seq.select(KEY).distinct().join(q, KEY, "left")
+
+    table = written_once(bidder_sequence(bids, config).select(*SEQUENCE_COLUMNS), latencies)
     fills = column_medians(table, ["med_time_diff"], config)
     out = fill_from(table, fills, {c: "med_time_diff" for c in SWITCH_LATENCY_COLUMNS})
     return out.select(KEY, *SWITCH_LATENCY_COLUMNS)

@@ -26,7 +26,7 @@ from bidlens.config import DEFAULT, BidConfig
 from bidlens.functions.expressions import INF
 from bidlens.operators import auctions as A
 from bidlens.operators import bidders as B
-from bidlens.session import checkpoint_folder
+from bidlens.session import checkpointed
 
 KEY = B.KEY
 
@@ -55,16 +55,6 @@ FILL_COLUMNS = {
 MEDIAN_COLUMNS = B.GAP_STAT_COLUMNS + A.RESPONSE_STAT_COLUMNS
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a frame in the session's checkpoint folder, cutting its lineage.
-
-    Used on small per-bidder tables that several later steps read, so an
-    executor loss downstream does not replay the windowed passes over the log.
-    """
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def raw_bidder_table(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     """Per bidder: every feature before fills and mask, plus ``in_period`` and ``raw_density``."""
     return _raw_and_sequences(bids, config, persist=False)[0]
@@ -80,7 +70,7 @@ def _raw_and_sequences(bids: DataFrame, config: BidConfig, persist: bool, auctio
     bidders and ``auction_bids`` every bid of the auctions they bid in.
     """
     auction_bids = bids if auction_bids is None else auction_bids
-    seq = B.bidder_sequence(bids, config)
+    seq = B.bidder_sequence(bids, config).select(*B.SEQUENCE_COLUMNS)
     aseq = A.auction_sequence(auction_bids, config)
     if keep is not None:
         aseq = aseq.join(keep, KEY, "left_semi")

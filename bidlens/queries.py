@@ -20,12 +20,13 @@ from bidlens.operators import approx as X
 from bidlens.operators import auctions as A
 from bidlens.operators import bidders as B
 from bidlens.operators import diagnostics as D
+from bidlens.operators import rings as R
 from bidlens.operators import uploads as U
 from bidlens.plans import features as FT
 from bidlens.plans import jobs as J
 from bidlens.session import run_folder
 from bidlens.sources.csv_io import csv_round_trip
-from bidlens.sources.tables import (BID_SCHEMA, UPLOAD_SCHEMA, read_bids, read_test, read_train, read_uploads,
+from bidlens.sources.tables import (BID_SCHEMA, UPLOAD_SCHEMA, read_bids, read_network_bids, read_test, read_train, read_uploads,
                                     read_votes, table_path)
 from bidlens.streaming import jobs as ST
 from bidlens.streaming.runner import stream_source
@@ -299,6 +300,28 @@ def bid_log_csv_round_trip(spark, folder):
     return csv_round_trip(_bids(spark, folder), os.path.join(run_folder(spark, "bid_log_csv"), "bids_csv"))
 
 
+# ---- bots and the accounts around them ----
+
+def auctions_without_bots(spark, folder):
+    """How many bids known bots placed in each auction, and who would have bid last without them."""
+    return A.without_bots(_bids(spark, folder), read_train(spark, folder), DEFAULT)
+
+
+def bidder_first_bid_lead(spark, folder):
+    """How often each bidder opens an auction and how soon it joins."""
+    return A.first_bid_lead(_bids(spark, folder), DEFAULT)
+
+
+def device_bidder_graph(spark, folder):
+    """Addresses and devices that pairs of bidders share."""
+    return R.shared_access_pairs(read_network_bids(spark, folder))
+
+
+def bidder_rings(spark, folder):
+    """Rings of accounts linked by shared addresses and devices, with the known bots in each."""
+    return R.bidder_rings(read_network_bids(spark, folder), read_train(spark, folder))
+
+
 # ---- rosters and model ----
 
 def training_set(spark, folder):
@@ -337,6 +360,11 @@ def oob_curve(spark, folder):
     return OOB.oob_curve(OOB.vote_weights(read_votes(spark, folder)))
 
 
+def score_cutoffs(spark, folder):
+    """For every score cutoff, bots caught and humans wrongly flagged."""
+    return OOB.score_cutoffs(read_votes(spark, folder))
+
+
 def fit_forest(spark, folder):
     """Fit the scoring forest and report each predictor's importance."""
     model = RF.fit_forest(_training(spark, folder).cache(), DEFAULT.forest)

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoCheckpointFolder(RuntimeError):
@@ -37,3 +37,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_folder(spark), "bidlens-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Used on small per-bidder tables that several later steps read, so an
+    executor loss downstream does not replay the windowed passes over the log.
+    """
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -76,6 +76,10 @@ def read_bids(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bids", BID_SCHEMA)
 
 
+def read_network_bids(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "network_bids", BID_SCHEMA)
+
+
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bid_uploads", UPLOAD_SCHEMA)
 

@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ["bids", "bid_uploads", "train_bidders", "test_bidders", "bag_votes"]
+TABLES = ["bids", "bid_uploads", "train_bidders", "test_bidders", "bag_votes", "network_bids"]
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -60,6 +60,20 @@ def test_scores_learn_the_planted_signal(world):
     assert min(bots) > max(humans)
 
 
+def test_score_is_the_share_of_tree_votes(world):
+    bids, train, test, feats = world
+    noisy = S.training_set(train, feats).withColumn("outcome", F.expr("if(hash(bidder_id) % 3 = 0, 1 - outcome, outcome)"))
+    few = [c for c in FEATURE_COLUMNS if c not in ("cou_count", "dev_count", "n_zero_bid")]  # coarse features leave mixed leaves
+    model = RF.fit_forest(noisy, SMALL, mtry=2, num_trees=15, exclude=few)
+    scoring = S.scoring_set(test, feats)
+    trees = model.trees
+    rows = RF.assembled(scoring, few).select("bidder_id", "features").collect()
+    want = {r.bidder_id: sum(t.predict(r.features) for t in trees) / 15 for r in rows}
+    got = {r.bidder_id: r.prediction for r in RF.score(model, scoring, few).collect()}
+    assert got == pytest.approx(want)
+    assert any(0 < v < 1 for v in want.values())
+
+
 def test_bagged_oob_and_sweep_shapes(world):
     bids, train, test, feats = world
     ts = S.training_set(train, feats)

@@ -32,3 +32,17 @@ def test_last_bid_is_a_partial_aggregate_not_a_sort(spark, data_dir):
     bids = read_bids(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(A.last_bid_per_auction(bids))
     assert "Window" not in plan
+
+
+def test_statistics_read_one_kept_pass_without_long_text(spark, data_dir):
+    bids = read_bids(spark, os.path.join(data_dir, "sf0.001"))
+    plans = []
+
+    def build(seq):
+        table = B._gap_table(seq, BidConfig(), switching=False)
+        plans.append(_plan(table))
+        return table
+
+    B.written_once(B.bidder_sequence(bids).select(*B.SEQUENCE_COLUMNS), build)
+    assert "InMemoryTableScan" in plans[0]
+    assert "url" not in plans[0] and "merchandise" not in plans[0]

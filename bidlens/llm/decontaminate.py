@@ -9,8 +9,8 @@ Word-for-word windows (letter case and outer punctuation aside) are joined too
 and need no such check.
 
 An item shorter than a window is looked for as a whole, unless it has fewer than
-SHORTEST words, which are no evidence of anything.  Windows that hold fewer
-literal words than placeholders are no evidence and are not used.  Null and
+SHORTEST words, which are no evidence of anything.  Template windows that hold
+fewer literal words than placeholders are no evidence and are not used.  Null and
 empty texts or items match nothing.  Repeated rows give repeated findings.
 """
 
@@ -86,7 +86,7 @@ class _Words:
 
 
 def _find(choose, lengths: list[int]):
-    """A task that emits the windows for which ``choose(words, starts, keys, length)`` holds."""
+    """A task that emits the windows for which ``choose(words, starts, keys, length, template)`` holds."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(_describe)
@@ -95,7 +95,7 @@ def _find(choose, lengths: list[int]):
             for length in lengths:
                 for template in (False, True):
                     starts, keys = words.windows(length, template)
-                    chosen = choose(words, starts, keys, length)
+                    chosen = choose(words, starts, keys, length, template)
                     for start, key in zip(starts[chosen].tolist(), keys[chosen].view(np.int64).tolist()):
                         text = int(words.text[start])
                         text_hash = int(np.uint64(xxhash.xxh64_intdigest(texts[text], 42)).astype(np.int64))
@@ -108,11 +108,13 @@ def _find(choose, lengths: list[int]):
     return run
 
 
-def _evidence(words: _Words, starts: np.ndarray, keys: np.ndarray, length: int) -> np.ndarray:
-    """Windows of items: of the item's own size if that is less than WINDOW, and mostly literal words."""
+def _evidence(words: _Words, starts: np.ndarray, keys: np.ndarray, length: int, template: bool) -> np.ndarray:
+    """Windows of items: of the item's own size if that is less than WINDOW, and templates of mostly literal words."""
+    whole = np.minimum(words.sizes[words.text[starts]], WINDOW) == length
+    if not template:
+        return whole
     literal = np.concatenate([[0], np.cumsum(words.kind == 0)])
-    mostly = 2 * (literal[starts + length] - literal[starts]) >= length
-    return mostly & (np.minimum(words.sizes[words.text[starts]], WINDOW) == length)
+    return whole & (2 * (literal[starts + length] - literal[starts]) >= length)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = np.zeros(FILTER_SLOTS, bool)
     wanted[slots.to_numpy(np.int64)] = True
 
-    def passes(words: _Words, starts: np.ndarray, keys: np.ndarray, length: int) -> np.ndarray:
+    def passes(words: _Words, starts: np.ndarray, keys: np.ndarray, length: int, template: bool) -> np.ndarray:
         return wanted[(keys & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)]
 
     found = docs.selectExpr("cast(doc_id as long) row_id", "text").mapInArrow(_find(passes, lengths), FOUND)

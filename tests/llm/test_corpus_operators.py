@@ -96,6 +96,15 @@ def test_leaks_need_matching_slots(spark):
     assert drop_leaks(table, benchmark.limit(0)).count() == len(texts)
 
 
+def test_exact_copies_of_numbers_and_titles_are_leaks(spark):
+    numbers = "Sort these numbers: 12 7 45 33 18 92 4 61 27 50 38 16 9."
+    title = "Which Famous Painter Of The Dutch Golden Age Made The Night Watch In Old Amsterdam City?"
+    benchmark = spark.createDataFrame([(1, numbers), (2, title)], "item_id long, text string")
+    other = "Sort these numbers: 13 8 46 34 19 93 5 62 28 51 39 17 10."
+    table = spark.createDataFrame(list(enumerate([f"Task. {numbers} Go on.", f"Quiz: {title}", other])), "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in find_leaks(table, benchmark).collect()) == [(0, 1, False), (1, 2, False)]
+
+
 def test_shards_are_even_and_keep_copies_together(docs):
     rows = assign_shards(docs, shards=4).collect()
     by_shard = Counter(r.shard for r in rows)

@@ -105,6 +105,20 @@ def test_exact_copies_of_numbers_and_titles_are_leaks(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in find_leaks(table, benchmark).collect()) == [(0, 1, False), (1, 2, False)]
 
 
+def test_names_at_the_start_of_sentences_are_replaced(spark):
+    benchmark = spark.createDataFrame([(1, "Tom has 3 apples. Sara has 5 apples. Ben has 4. How many in all?")], "item_id long, text string")
+    texts = [
+        "Anna has 7 apples. Otto has 2 apples. Mia has 9. How many in all?",
+        "Today Anna has 7 apples. Otto has 2 apples. Mia has 9. How many in all?",
+        "Anna has 7 apples. Anna has 2 apples. Mia has 9. How many in all?",
+        "Tom has 3 apples. Sara has 5 apples. Ben has 4. How many in all?",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.reworded, r.n_windows) for r in find_leaks(table, benchmark).collect())
+    assert [f[:2] for f in found] == [(0, True), (1, True), (3, False)]
+    assert found[-1][2] == 15 - 10 + 1
+
+
 def test_shards_are_even_and_keep_copies_together(docs):
     rows = assign_shards(docs, shards=4).collect()
     by_shard = Counter(r.shard for r in rows)

@@ -18,6 +18,10 @@ only with those that are not unique:
 
 Equal texts share all results, which are kept per text, not per row.  Null and
 empty texts have nothing to remove.  Positions are bytes of the UTF-8 text.
+
+The same steps also compare words instead of bytes: ``length`` then counts words,
+white space between them does not matter, and a removed run takes the white space
+after it along.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.llm.stored import stored
-from bidlens.llm.words import gather_runs, mix, text_chunks, window_names
+from bidlens.llm.words import WordTable, gather_runs, mix, text_chunks, window_names
 
 LENGTH = 400
 SEED = 42  # of Spark's xxhash64
@@ -46,6 +50,28 @@ STARTS = "core long, hull long, text_hash long, n_bytes long, first int, width i
 START_NAMES = ["core", "hull", *TEXT, "first", "width", "lead"]
 
 
+def _units(words: bool):
+    """A function that gives the names of all bytes or words of some texts in order, and their number in each text."""
+    table = WordTable(lambda fresh: (np.array([xxhash.xxh64_intdigest(w) for w in fresh], np.uint64),))
+
+    def split(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if not words:
+            return np.frombuffer(b"".join(texts), np.uint8), np.fromiter(map(len, texts), np.int64, len(texts))
+        documents = [t.split() for t in texts]
+        codes, (names,) = table.look_up(documents)
+        return names[codes], np.fromiter(map(len, documents), np.int64, len(texts))
+
+    return split
+
+
+def _word_begins(text: bytes) -> np.ndarray:
+    """Where each word begins, the first together with the white space before it, and the end of the text."""
+    data = np.frombuffer(text, np.uint8)
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    begins = np.flatnonzero(~space & np.append(True, space[:-1]))
+    return np.concatenate([[0], begins[1:], [len(text)]])
+
+
 def _short(length: int) -> int:
     return -(-length // 3)
 
@@ -70,15 +96,17 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def text_anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """(text number, core, hull, first, width, lead) of each anchor's starts, first to first + width - 1."""
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+def text_anchors(names: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(text number, core, hull, first, width, lead) of each anchor's starts, first to first + width - 1.
+
+    ``names`` are those of all texts one after another, ``sizes`` their number in each text.
+    """
     counts = np.maximum(sizes - length + 1, 0)
     if not counts.sum():
         return tuple(np.zeros(0, np.int64) for _ in range(6))
     begins = np.cumsum(sizes) - sizes
     starts = gather_runs(begins, counts)
-    short = window_names(np.frombuffer(b"".join(texts), np.uint8), _short(length))
+    short = window_names(names, _short(length))
     ranked = (short & ~POSITION) | np.arange(len(short), dtype=np.uint64)
     anchor = (_sliding_min(ranked, length - _short(length) + 1)[starts] & POSITION).astype(np.int64)
     run = np.concatenate([[0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1])
@@ -93,11 +121,12 @@ def _rows(core, hull, text_hash, n_bytes, first, width, lead) -> list[pa.Array]:
     return [pa.array(x.view(k) if x.dtype == np.uint64 else x.astype(k)) for x, k in zip((core, hull, text_hash, n_bytes, first, width, lead), kinds)]
 
 
-def _anchors(docs: DataFrame, length: int) -> DataFrame:
+def _anchors(docs: DataFrame, length: int, words: bool) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units = _units(words)
         for part, texts in text_chunks(batches, limit=BLOCK_BYTES):
             texts = [t for t in texts if len(t) >= length]
-            text, core, hull, first, width, lead = text_anchors(texts, length)
+            text, core, hull, first, width, lead = text_anchors(*units(texts), length)
             hashes = np.array([xxhash.xxh64_intdigest(t, SEED) for t in texts], np.uint64)
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             yield pa.RecordBatch.from_arrays(_rows(core, hull, hashes[text], sizes[text], first, width, lead), names=START_NAMES)
@@ -105,16 +134,17 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, STARTS)
 
 
-def _cut(samples: DataFrame, step: int, length: int) -> DataFrame:
+def _cut(samples: DataFrame, step: int, length: int, words: bool) -> DataFrame:
     """The starts of ``samples`` (text_hash, n_bytes, text, starts) in steps of at most ``step``, with what they are cut from."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units = _units(words)
         for part, texts in text_chunks(batches, column="text", limit=BLOCK_BYTES):
             starts = part.column(3)
             core, hull, first, width, lead = (f.to_numpy() for f in starts.flatten().flatten())
             text = np.repeat(np.arange(len(texts)), np.diff(starts.offsets.to_numpy()))
-            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            short = window_names(np.frombuffer(b"".join(texts), np.uint8), _short(length))
+            names, sizes = units(texts)
+            short = window_names(names, _short(length))
             # Steps are counted from the anchor, so equal strings fall into equal steps.
             lowest = (lead - width + 1) // step
             count = lead // step - lowest + 1
@@ -131,7 +161,7 @@ def _cut(samples: DataFrame, step: int, length: int) -> DataFrame:
     return samples.select(*TEXT, "text", "starts").mapInArrow(run, STARTS + ", from_core long, from_hull long, begin int")
 
 
-def _repeated_starts(rows: DataFrame, texts: DataFrame, steps: list[int], length: int) -> DataFrame:
+def _repeated_starts(rows: DataFrame, texts: DataFrame, steps: list[int], length: int, words: bool) -> DataFrame:
     """(core, hull, runs): which starts of each distinct hull in ``rows`` have a string that is elsewhere too, as (at, n)."""
     hulls = rows.groupBy("core", "hull", "width", "lead").agg(F.count("*").alias("copies"), F.min(F.struct(*TEXT, "first")).alias("sample"))
     if steps:
@@ -145,9 +175,9 @@ def _repeated_starts(rows: DataFrame, texts: DataFrame, steps: list[int], length
         .groupBy("sample.text_hash", "sample.n_bytes")
         .agg(F.collect_list(F.struct("core", "hull", "sample.first", "width", "lead")).alias("starts"))
     )
-    finer = stored(_cut(samples.join(texts, TEXT), steps[0], length), "starts")
+    finer = stored(_cut(samples.join(texts, TEXT), steps[0], length, words), "starts")
     shared = _not_unique(finer)
-    found = _repeated_starts(shared, texts, steps[1:], length)
+    found = _repeated_starts(shared, texts, steps[1:], length, words)
     single = (
         shared.join(found, ["core", "hull"]).groupBy("from_core", "from_hull")
         .agg(F.flatten(F.collect_list(F.expr("transform(runs, x -> struct(x.at + begin as at, x.n as n))"))).alias("runs"))
@@ -160,13 +190,13 @@ def _not_unique(rows: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("core").count().where("count > 1").select("core"), "core", "left_semi")
 
 
-def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_runs(docs: DataFrame, length: int = LENGTH, words: bool = False) -> DataFrame:
     """One row per distinct text of ``docs`` that loses bytes.
 
     text_hash and n_bytes identify the text (Spark's xxhash64 and octet_length); starts and ends are
     the removed runs, n_removed their bytes, and kept_sha256 the digest of what stays.
     """
-    anchors = stored(_not_unique(stored(_anchors(docs, length), "anchors")), "repeated-anchors")
+    anchors = stored(_not_unique(stored(_anchors(docs, length, words), "anchors")), "repeated-anchors")
     texts = (
         docs.select(F.expr("xxhash64(text)").alias("text_hash"), F.expr("cast(octet_length(text) as long)").alias("n_bytes"), "text")
         .where(F.col("n_bytes") >= length)
@@ -174,17 +204,17 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .join(anchors.select(*TEXT).distinct(), TEXT, "left_semi")
     )
     texts = stored(texts, "texts")
-    found = _repeated_starts(anchors, texts, [max(1, length // 12), 1], length)
+    found = _repeated_starts(anchors, texts, [max(1, length // 12), 1], length, words)
     covered = (
         anchors.select("core", "hull", *TEXT, "first").distinct().join(found, ["core", "hull"])
         .groupBy(*TEXT).agg(F.flatten(F.collect_list(F.expr("transform(runs, x -> struct(x.at + first as at, x.n as n))"))).alias("covered"))
     )
     return texts.join(covered, TEXT).select(*TEXT, "text", "covered").mapInArrow(
-        _runs(length), "text_hash long, n_bytes long, starts array<long>, ends array<long>, n_removed long, kept_sha256 string"
+        _runs(length, words), "text_hash long, n_bytes long, starts array<long>, ends array<long>, n_removed long, kept_sha256 string"
     )
 
 
-def _runs(length: int):
+def _runs(length: int, words: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches):
             rows = []
@@ -193,7 +223,11 @@ def _runs(length: int):
                 order = np.argsort(first)
                 first, end = first[order], np.maximum.accumulate((first + count - 1 + length)[order])
                 gap = np.flatnonzero(first[1:] > end[:-1])
-                starts, ends = first[np.append(0, gap + 1)].tolist(), end[np.append(gap, len(end) - 1)].tolist()
+                starts, ends = first[np.append(0, gap + 1)], end[np.append(gap, len(end) - 1)]
+                if words:
+                    begins = _word_begins(text)
+                    starts, ends = begins[starts], begins[ends]
+                starts, ends = starts.tolist(), ends.tolist()
                 kept = keep(text, starts, ends)
                 rows.append((starts, ends, len(text) - len(kept), hashlib.sha256(kept).hexdigest()))
             columns = list(zip(*rows)) if rows else [[]] * 4
@@ -221,13 +255,13 @@ def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs``, all columns, with every repeated run cut out of the text.
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: bool = False) -> DataFrame:
+    """``docs``, all columns, with every repeated run of ``length`` bytes, or words, and more cut out of the text.
 
     A character cut in two is dropped, n_chars (where there is such a column) follows the text, and a
     document of which nothing is left goes.
     """
-    runs = repeated_runs(docs.select("text"), length).select(
+    runs = repeated_runs(docs.select("text"), length, words).select(
         F.col("text_hash").alias("_hash"), F.col("n_bytes").alias("_bytes"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")
     )
     joined = docs.join(runs, (F.xxhash64("text") == F.col("_hash")) & (F.octet_length("text") == F.col("_bytes")), "left")

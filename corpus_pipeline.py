@@ -19,6 +19,10 @@ from bidlens.llm.suffix_dedup import remove_repeats
 from bidlens.llm.text_stats import document_stats
 
 
+# Repeated passages of so many words and more are cut out.
+PASSAGE_WORDS = 51
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, taught by all labels, does not reject."""
     return keep_good(docs, fit(document_stats(docs), table(spark, folder, "labels")))
@@ -30,8 +34,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the long strings that occur elsewhere too."""
-    return remove_repeats(docs)
+    """Documents without the passages of over 50 words that occur elsewhere too, however short their words."""
+    return remove_repeats(docs, PASSAGE_WORDS, words=True)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -85,6 +85,19 @@ def test_repeated_strings_match_brute_force(spark, length):
     assert 43 not in left and 40 in left and all(len(left[k].encode()) <= n - gone for k, n, gone, *_ in want if k in left and left[k])
 
 
+@pytest.mark.parametrize("length", [5, 12])
+def test_repeated_words_match_brute_force(spark, length):
+    rng = random.Random(length)
+    texts = [" ".join(rng.choices(["a b", "b a", "a a", "a b a b", "cé"], k=rng.choice([0, 3, 15, 40]))) for _ in range(40)]
+    texts += [None, "", " \n", "x y " * 9, " x y\n" * 9, "only these words stand here once and never again in any other text"]
+    data = [tuple((t or "").split()) for t in texts]
+    want = [[w for w, g in zip(t, gone) if not g] for t, gone in zip(data, _removed(data, length))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in remove_repeats(table, length, words=True).collect()}
+    assert [(left.get(k) or "").split() for k in range(len(texts))] == want
+    assert 43 not in left and 44 not in left and left[45] == texts[45] and left[42] == texts[42]
+
+
 def test_leaks_need_matching_slots(spark):
     items = [(1, "If John Smith buys 12 apples for 3 dollars each and then Mary buys 12 more apples, how much does he pay?"), (2, None), (3, "yes"), (4, "what is the tallest building here")]
     same = "If Tom Jones buys 15 apples for 4 dollars each and then Anna buys {} more apples, how much does he pay?"

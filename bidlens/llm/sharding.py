@@ -1,18 +1,24 @@
 """Shards of equal row counts that keep linked documents together, by balanced label propagation.
 
-Documents link when their texts are equal.  Every document starts in a shard
-given by a hash.  In each round a group's documents move towards the shard that
-already holds most of them, as far as the shard's quota allows: if more rows
-want in than it has room for, each group goes with the matching probability,
-drawn from a hash so that a repeated task decides alike.  A group larger than a
-part of a shard is cut into parts that move on their own.  Documents without
-links then fill the shards exactly, so counts differ by one at most.
+Documents link when their texts are equal.  A shard's quota is its share of all
+rows.  Large groups are placed first, the largest before the others, each whole
+in the fullest shard that has room for it.  A group that no shard has room for is
+cut into as few parts as the emptiest shards allow.
+
+The documents of small groups start in a shard given by a hash.  In each round a
+group's documents move towards the shard that already holds most of them, as far
+as the room there allows: if more rows want in than it has room for, each group
+goes with the matching probability, drawn from a hash so that a repeated task
+decides alike.  Bundles of small groups that chose one shard then settle there, or
+in another one if it is full.  Documents without links fill the shards exactly, so
+counts differ by one at most.
 
 A null text counts as empty.  Repeated rows are rows of their own.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +26,18 @@ SHARDS = 16
 ROUNDS = 4
 # Rows numbered by one window task, on average.
 BLOCK_ROWS = 100_000
+# Small groups of a shard settle in so many bundles; a group with more rows than such a part of a shard is large.
+BUNDLES = 64
+GROUP = ["text_hash", "size"]
 
 
-def _numbered(rows: DataFrame, keys: list[str], blocks: int) -> DataFrame:
-    """``rows`` with ``number``, gapless from 0 within ``keys``; numbering is split into ``blocks`` parts per key."""
-    rows = rows.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, text_hash, 'block'), {blocks})"))
+def _numbered(rows: DataFrame, keys: list[str], blocks: int, spread: str = "doc_id, text_hash") -> DataFrame:
+    """``rows`` with ``number``, gapless from 0 within ``keys``; numbering is split into ``blocks`` parts per key, by ``spread``."""
+    rows = rows.withColumn("block", F.expr(f"pmod(xxhash64({spread}, 'block'), {blocks})"))
     counts = rows.groupBy(*keys, "block").agg(F.count("*").alias("n"))
     before = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    order = Window.partitionBy(*keys, "block").orderBy("doc_id", "text_hash", "size")
+    order = Window.partitionBy(*keys, "block").orderBy(*GROUP, "doc_id")
     return (
         rows.withColumn("place", F.row_number().over(order) - 1)
         .join(F.broadcast(offsets), [*keys, "block"])  # keys x blocks rows
@@ -37,24 +46,56 @@ def _numbered(rows: DataFrame, keys: list[str], blocks: int) -> DataFrame:
     )
 
 
-def _move(linked: DataFrame, room: int, shards: int, turn: int) -> DataFrame:
-    """One round: (text_hash, size, part, n, target) becomes each part's next shard."""
-    votes = linked.groupBy("text_hash", "size", "part", "shard").agg(F.count("*").alias("n"))
-    groups = votes.groupBy("text_hash", "size", "part").agg(
+def _place(units: list[tuple[int, int, int | None]], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """(unit, shard, begin, end) for the rows of ``units`` (unit, rows, wanted shard); takes the places from ``room``."""
+    pieces = []
+    for unit, rows, wanted in sorted(units, key=lambda u: -u[1]):
+        begin = 0
+        while begin < rows:
+            fitting = [s for s, free in enumerate(room) if free >= rows - begin]
+            if wanted in fitting:
+                shard = wanted
+            else:
+                shard = min(fitting, key=room.__getitem__) if fitting else room.index(max(room))
+            end = min(rows, begin + room[shard])
+            room[shard] -= end - begin
+            pieces.append((unit, shard, begin, end))
+            begin = end
+    return pieces
+
+
+def _settle(rows: DataFrame, pieces: list[tuple[int, int, int, int]], blocks: int, spread: str) -> DataFrame:
+    """``rows`` with the shard of their unit's piece; only units in several pieces are numbered."""
+    columns = list(zip(*pieces)) or [[]] * 4
+    table = rows.sparkSession.createDataFrame(pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("unit", "shard", "begin", "end"), columns)}))
+    several = table.groupBy("unit").count().where("count > 1").select("unit")
+    whole = rows.join(F.broadcast(table.join(several, "unit", "left_anti")), "unit")  # at most a few thousand pieces
+    if len({p[0] for p in pieces}) == len(pieces):
+        return whole.drop("unit", "begin", "end")
+    cut = _numbered(rows.join(F.broadcast(several), "unit"), ["unit"], blocks, spread)
+    parts = cut.join(F.broadcast(table), "unit").where("number >= begin and number < end").drop("number")
+    return whole.unionByName(parts).drop("unit", "begin", "end")
+
+
+def _favourites(linked: DataFrame, turn: int) -> DataFrame:
+    """Per group: the shard that holds most of its rows (target), all its rows and those there."""
+    votes = linked.groupBy(*GROUP, "shard").agg(F.count("*").alias("n"))
+    return votes.groupBy(*GROUP).agg(
         F.max_by("shard", F.struct("n", F.expr(f"xxhash64(text_hash, shard, {turn})"))).alias("target"),
         F.sum("n").alias("rows"), F.max("n").alias("there"),
     )
+
+
+def _move(linked: DataFrame, room: list[int], turn: int) -> DataFrame:
+    """One round: the rows of each group that may go move to its favourite shard."""
+    groups = _favourites(linked, turn)
     wanted = groups.groupBy("target").agg(F.sum(F.expr("rows - there")).alias("coming"), F.sum("there").alias("staying"))
-    quota = wanted.selectExpr("target", f"greatest(0, {room} - staying) / greatest(coming, 1) as chance")
+    free = f"array({', '.join(f'{n}L' for n in room)})[target]"
+    quota = wanted.selectExpr("target", f"greatest(0, {free} - staying) / greatest(coming, 1) as chance")
     going = groups.join(F.broadcast(quota), "target").selectExpr(  # one row per shard
-        "text_hash", "size", "part",
-        f"if(pmod(xxhash64(text_hash, part, {turn}), 1000000) < 1000000 * chance, target, null) as target",
-    )
-    return (
-        linked.join(going, ["text_hash", "size", "part"])
-        .withColumn("shard", F.coalesce("target", "shard"))
-        .drop("target")
+        *GROUP, f"if(pmod(xxhash64(text_hash, {turn}), 1000000) < 1000000 * chance, target, null) as target"
     )
+    return linked.join(going, GROUP).withColumn("shard", F.coalesce("target", "shard")).drop("target")
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
@@ -65,37 +106,41 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
     """
     rows = docs.selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text").selectExpr(
         "doc_id", "cast(octet_length(text) + 1 as long) size", "crc32(cast(text as binary)) text_crc32", "xxhash64(text) text_hash"
-    )
-    rows = rows.withColumn("shard", F.expr(f"cast(pmod(xxhash64(doc_id, text_hash), {shards}) as int)")).checkpoint()
+    ).checkpoint()
     total = rows.count()
     blocks = -(-total // BLOCK_ROWS) or 1
-    part_rows = max(1, total // shards // 4)
+    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    room = list(quota)
 
-    repeated = rows.groupBy("text_hash", "size").agg(F.count("*").alias("copies")).where("copies > 1")
-    linked = (
-        rows.join(repeated, ["text_hash", "size"])
-        .withColumn("part", F.expr(f"cast(pmod(xxhash64(doc_id, 'part'), ceil(copies / {part_rows})) as int)"))
-        .drop("copies").checkpoint()
-    )
+    repeated = rows.groupBy(*GROUP).agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()
+    small = f"copies <= {total // shards // BUNDLES}"
+    found = repeated.where(f"not {small}").orderBy(*GROUP).collect()  # fewer than shards * BUNDLES, however many rows there are
+    columns = {n: pa.array([g[n] for g in found], pa.int64()) for n in GROUP} | {"unit": pa.array(range(len(found)), pa.int64())}
+    large = F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
+    pieces = _place([(k, g["copies"], None) for k, g in enumerate(found)], room)
+    linked = _settle(rows.join(large, GROUP), pieces, blocks, "doc_id, text_hash")
+
+    others = rows.join(large, GROUP, "left_anti")
+    start = F.expr(f"pmod(xxhash64(doc_id, text_hash), {shards})")
+    moving = others.join(repeated.where(small).select(*GROUP), GROUP).withColumn("shard", start).checkpoint()
     for turn in range(rounds):
-        linked = _move(linked, total // shards, shards, turn).checkpoint()
-    linked = linked.drop("part")
-
-    quota = {s: total // shards + (s < total % shards) for s in range(shards)}
-    quotas = F.element_at(F.array(*(F.lit(quota[s]) for s in range(shards))), F.col("shard") + 1)
-    placed = _numbered(linked, ["shard"], blocks).withColumn("fits", F.col("number") < quotas).checkpoint()
-    held = {r["shard"]: r["n"] for r in placed.where("fits").groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    spare = rows.join(repeated, ["text_hash", "size"], "left_anti").unionByName(placed.where("not fits").drop("number", "fits"))
-    spare = _numbered(spare.withColumn("all", F.lit(0)).drop("shard"), ["all"], blocks).drop("all")
+        moving = _move(moving, room, turn).checkpoint()
+    bundle = F.expr(f"target * {BUNDLES} + pmod(xxhash64(text_hash, 'bundle'), {BUNDLES})").alias("unit")
+    bundled = moving.drop("shard").join(_favourites(moving, rounds).select(*GROUP, bundle), GROUP).checkpoint()
+    sizes = bundled.groupBy("unit").count().orderBy("unit").collect()  # at most shards * BUNDLES
+    pieces = _place([(b["unit"], b["count"], b["unit"] // BUNDLES) for b in sizes], room)
+    # Equal texts are numbered in a row, so a cut bundle cuts one group at most at each seam.
+    linked = linked.unionByName(_settle(bundled, pieces, blocks, "text_hash")).checkpoint()
+
+    spare = _numbered(others.join(repeated, GROUP, "left_anti").withColumn("all", F.lit(0)), ["all"], blocks).drop("all")
     # Spare rows fill the shards' free places one shard after another.
     shard, slot, begin = F.lit(None).cast("int"), F.lit(None).cast("long"), 0
-    for s in range(shards):
-        free = quota[s] - held.get(s, 0)
+    for s, free in enumerate(room):
         here = (F.col("number") >= begin) & (F.col("number") < begin + free)
-        shard, slot = F.when(here, s).otherwise(shard), F.when(here, F.col("number") - begin + held.get(s, 0)).otherwise(slot)
+        shard, slot = F.when(here, s).otherwise(shard), F.when(here, F.col("number") - begin + quota[s] - free).otherwise(slot)
         begin += free
     filled = spare.select("doc_id", "size", "text_crc32", shard.alias("shard"), slot.alias("slot"))
-    kept = placed.where("fits").select("doc_id", "size", "text_crc32", "shard", F.col("number").alias("slot"))
+    kept = _numbered(linked, ["shard"], blocks).select("doc_id", "size", "text_crc32", "shard", F.col("number").alias("slot"))
     return kept.unionByName(filled).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' law", "cast(shard as int) shard", "cast(slot as long) slot", "cast(null as int) grown_shard"
     )

@@ -141,6 +141,20 @@ def test_shards_are_even_and_keep_copies_together(docs):
     assert assign_shards(docs.limit(0)).count() == 0
 
 
+def test_groups_that_fit_into_a_shard_stay_whole(spark):
+    # 16,000 rows in 16 shards of 1,000: one group needs three shards, all others fit into one.
+    groups = {"a": 2500, "b": 900, "c": 600, "d": 400, "e": 100, "f": 20} | {f"small {i}": 2 + i % 9 for i in range(1000)}
+    texts = [t for t, n in groups.items() for _ in range(n)]
+    texts += [f"single {i}" for i in range(16_000 - len(texts))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places, slots = {}, {}
+    for r in assign_shards(table).collect():
+        places.setdefault(texts[r.doc_id], set()).add(r.shard)
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert {t: len(places[t]) for t in groups} == {t: 3 if t == "a" else 1 for t in groups}
+    assert [sorted(slots[s]) for s in range(16)] == [list(range(1000))] * 16
+
+
 def test_counts_of_a_text():
     text = "A b\n\nlot of #1 lots\nA b\n  \nA b " + "one two three four five six seven eight " * 2
     row = dict(zip(COUNTS, chunk_counts([b"", text.encode()])[1].tolist()))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from bidlens.config import BidConfig, ForestConfig
 from bidlens.model import forest as RF
 from bidlens.model import sets as S
+from bidlens.plans import jobs
 from bidlens.plans.features import FEATURE_COLUMNS, bidder_features
 from bidlens.plans.jobs import bot_score_submission
+from bidlens.sources.csv_io import write_csv
 from tests.fixtures import BID_DDL
 
 SMALL = ForestConfig(num_trees=12, trees_per_bag=4, sweep_mtry=(2, 3), parallelism=4)
@@ -86,8 +88,12 @@ def test_bagged_oob_and_sweep_shapes(world):
     assert best.mtry in (2, 3)
 
 
-def test_submission_covers_every_test_bidder(world, scratch_dir):
+def test_submission_covers_every_test_bidder(world, scratch_dir, monkeypatch):
     bids, train, test, feats = world
+    written = []
+    monkeypatch.setattr(jobs, "write_csv", lambda df, *a, **k: (written.append(df), write_csv(df, *a, **k)))
     out = bot_score_submission(bids, train, test, scratch_dir, BidConfig(forest=SMALL))
+    # The one task that writes the file reads finished scores only.
+    assert all("/scores" in f for f in written[0].inputFiles()) and written[0].inputFiles()
     rows = {r.bidder_id: r.prediction for r in out.collect()}
     assert len(rows) == 17 and rows["ghost"] == 0.0

@@ -47,3 +47,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as Parquet in a fresh run folder, for tables that are written once and read several times."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

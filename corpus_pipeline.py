@@ -14,9 +14,9 @@ from bidlens.llm.packing import pack
 from bidlens.llm.quadratic_classifier import fit, keep_good
 from bidlens.llm.queries import table, word_vocabulary
 from bidlens.llm.simhash import keep_one_of_each_group
-from bidlens.llm.stored import stored
 from bidlens.llm.suffix_dedup import remove_repeats
 from bidlens.llm.text_stats import document_stats
+from bidlens.session import stored
 
 
 # Repeated passages of so many words and more are cut out.
@@ -25,7 +25,9 @@ PASSAGE_WORDS = 51
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, taught by all labels, does not reject."""
-    return keep_good(docs, fit(document_stats(docs), table(spark, folder, "labels")))
+    # Stored first, so that no task runs the counting and the learning side by side.
+    stats = stored(document_stats(docs), "document-stats")
+    return keep_good(docs, fit(stats, table(spark, folder, "labels")))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from bidlens.llm.token_ids import encoder
 from bidlens.llm.words import text_chunks
+from bidlens.session import checkpointed
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -33,8 +34,12 @@ PATIENCE = 50
 PIECES = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """PIECES of every document: its ids and the end id, cut only where they exceed ``size``."""
+def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, remember: bool = True) -> DataFrame:
+    """PIECES of every document: its ids and the end id, cut only where they exceed ``size``.
+
+    With ``remember`` a worker keeps the ids of the words it met for its next task.  That saves time but holds
+    some 300 MB in each idle worker, so jobs with other steps after or beside this one turn it off.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
@@ -50,6 +55,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
             columns = zip(*rows) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=PIECES)
+        if not remember:
+            encoder.cache_clear()
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -141,9 +148,9 @@ def _best_step(lengths, bins, fill, where, open_items, source, size):
     return step
 
 
-def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, remember: bool = True) -> DataFrame:
     """PIECES of every document with the sequence_id and the offset where each stands."""
-    pieces = cut_documents(docs, tokenizer, size, end_id).checkpoint()
+    pieces = checkpointed(cut_documents(docs, tokenizer, size, end_id, remember))
     tasks = -(-pieces.count() // TASK_PIECES) or 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,6 +36,7 @@ class TextEncoder:
         self.by_word = all(ids(a + gap + b) == ids(a) + ids(b) for a, b in (("ab", "cd"), ("x.", "12"), ("é", "'s")) for gap in (" ", "\n", " \t "))
         self.folds = ids("QWERTY Az") == ids("qwerty az")
         self.letters = _byte_letters()
+        self.mark_ids: dict[str, list[int]] = {}
         plain = ("qzx", "the", "internationalisation", "garçon", "ñandú", "straße", "œuvrežď")
         self.direct = self.by_word and all(self._model(w) == ids(w) and ids(w + m) == ids(w) + ids(m) for w in plain for m in (".", ",", "?!", "!!"))
         added = self.tokenizer.get_added_tokens_decoder().values()
@@ -72,9 +73,12 @@ class TextEncoder:
             out.append(ids if stem is text else ids + marks(text[len(stem) :]))
         return out
 
-    @lru_cache(maxsize=10_000)
     def _marks(self, marks: str) -> list[int]:
-        return self._ids(marks)
+        if marks not in self.mark_ids:
+            if len(self.mark_ids) >= 10_000:
+                self.mark_ids.clear()
+            self.mark_ids[marks] = self._ids(marks)
+        return self.mark_ids[marks]
 
     def _fold(self, text: bytes) -> bytes:
         low = text.lower()  # A-Z only, as these are bytes

@@ -47,7 +47,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences of the documents' tokens."""
-    return pack(docs, word_vocabulary())
+    return pack(docs, word_vocabulary(), remember=False)
 
 
 STAGES = [

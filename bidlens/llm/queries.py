@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.llm.decontaminate import find_leaks
+from bidlens.llm.importance_sampling import resample
 from bidlens.llm.language_model import score_with_held_out
 from bidlens.llm.packing import pack
 from bidlens.llm.quadratic_classifier import classify
@@ -18,6 +19,7 @@ from bidlens.llm.rans_files import read_ids, write_ids
 from bidlens.llm.sharding import assign_shards
 from bidlens.llm.simhash import group_near_copies
 from bidlens.llm.suffix_dedup import removal_report
+from bidlens.llm.vector_search import nearest
 from bidlens.session import run_folder
 
 FIFTH = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
@@ -77,3 +79,14 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, also with other numbers or names."""
     return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words are like those of the benchmark."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -73,9 +73,10 @@ class ForestConfig:
     # MLlib refuses depths above 30; deep trees make leaf shares equal vote shares.
     max_depth: int = 30
     max_bins: int = 256
-    # Trees fitted per explicit bootstrap bag when out-of-bag error is needed.
-    trees_per_bag: int = 200
-    # Bags fitted at the same time from driver threads.
+    # Most labelled bidders that every task may hold at once (37 numbers each) to grow trees
+    # with known samples; with more, MLlib grows those trees from the distributed rows.
+    matrix_rows: int = 500_000
+    # Such MLlib fits at the same time, from driver threads.
     parallelism: int = 8
 
 

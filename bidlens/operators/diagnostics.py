@@ -1,7 +1,7 @@
 """Diagnostics over the bid log: cardinalities, shares, repeats, lateness and load.
 
 All are single-pass aggregates with map-side combining; the only ordered
-operation, lateness, is split into bid-id blocks so no task sees the whole log.
+operation, lateness, is split into blocks of bids so no task sees the whole log.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bidlens.config import DEFAULT, BidConfig
 from bidlens.functions.expressions import int_div, period
+from bidlens.operators.ranks import earlier_blocks, in_order
 from bidlens.sources.tables import BID_COLUMNS
 
 KEY = "bidder_id"
@@ -86,20 +87,17 @@ def repeated_bids(bids: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(bids: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+def late_arrivals(bids: DataFrame) -> DataFrame:
     """Bids whose time is below the greatest time of some bid logged before them.
 
-    The running maximum over bid_id order is split into blocks of bid ids: a
-    small table of block maxima gives each block the maximum of all earlier
+    Bids in bid_id order lie in blocks of about equal size: each block's greatest time goes on to all later
     blocks, and a window inside each block finishes the running maximum.
     """
-    rows = bids.select("bid_id", KEY, "time", int_div("bid_id", block_size).alias("_blk"))
-    blocks = rows.groupBy("_blk").agg(F.max("time").alias("_bmax"))
-    earlier = blocks.select(
-        "_blk", F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
-    )
-    inside = Window.partitionBy("_blk").orderBy("bid_id").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = rows.withColumn("_prev", F.max("time").over(inside)).join(earlier, "_blk")
+    placed = in_order(bids.select("bid_id", KEY, "time"), [F.col("bid_id")])
+    blocks = placed.groupBy("block").agg(F.max("time").alias("_most"))
+    earlier = blocks.select("block", F.max("_most").over(earlier_blocks()).alias("_before"))
+    inside = Window.partitionBy("block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = placed.withColumn("_prev", F.max("time").over(inside)).join(F.broadcast(earlier), "block")
     prev = F.greatest(F.col("_prev"), F.col("_before"))
     return scanned.where(prev > F.col("time")).select("bid_id", KEY, "time", (prev - F.col("time")).alias("lateness"))
 

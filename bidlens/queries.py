@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from bidlens.config import DEFAULT
 from bidlens.model import forest as RF
 from bidlens.model import oob as OOB
+from bidlens.model import own_samples as OS
 from bidlens.model import sets as S
+from bidlens.model.drift import feature_drift
 from bidlens.operators import approx as X
 from bidlens.operators import auctions as A
 from bidlens.operators import bidders as B
@@ -24,8 +26,8 @@ from bidlens.operators import rings as R
 from bidlens.operators import uploads as U
 from bidlens.plans import features as FT
 from bidlens.plans import jobs as J
-from bidlens.session import run_folder
-from bidlens.sources.csv_io import csv_round_trip
+from bidlens.session import run_folder, stored
+from bidlens.sources.csv_io import csv_round_trip, write_csv
 from bidlens.sources.tables import (BID_SCHEMA, UPLOAD_SCHEMA, read_bids, read_network_bids, read_test, read_train, read_uploads,
                                     read_votes, table_path)
 from bidlens.streaming import jobs as ST
@@ -44,6 +46,10 @@ def _training(spark, folder):
     return S.training_set(read_train(spark, folder), _features(spark, folder))
 
 
+def _stored_training(spark, folder):
+    return stored(_training(spark, folder), "training")
+
+
 def _table_stream(spark, folder, name, schema):
     path = table_path(folder, name)
     if not os.path.isdir(path):
@@ -373,17 +379,50 @@ def fit_forest(spark, folder):
 
 
 def first_forest_oob(spark, folder):
-    err, _seconds = J.first_forest_oob(_training(spark, folder).cache(), DEFAULT)
-    return err
+    return J.first_forest_oob(_stored_training(spark, folder), run_folder(spark, "first_forest_oob"))
 
 
 def mtry_sweep(spark, folder):
-    training = _training(spark, folder).cache()
-    return FT.checkpointed(RF.mtry_sweep(training, DEFAULT.forest))
+    return J.mtry_sweep(_stored_training(spark, folder), run_folder(spark, "mtry_sweep"))
 
 
 def best_mtry(spark, folder):
-    return RF.best_mtry(mtry_sweep(spark, folder), DEFAULT.forest.num_trees)
+    return OS.best_mtry(mtry_sweep(spark, folder), DEFAULT.forest.num_trees)
+
+
+def forest_oob_votes(spark, folder):
+    """Every tree's vote on the labelled bidders that it did not learn from."""
+    return J.forest_oob_votes(_stored_training(spark, folder), run_folder(spark, "forest_oob_votes"))
+
+
+def feature_importance(spark, folder):
+    """How much worse the forest's votes get when one feature is exchanged among bidders."""
+    training = _stored_training(spark, folder)
+    return OS.feature_importance(OS.grow_forest(training, DEFAULT.forest, DEFAULT.forest.mtry), training, DEFAULT.forest)
+
+
+def score_reasons(spark, folder):
+    """How much each feature raises or lowers each test bidder's score."""
+    features = stored(_features(spark, folder), "features")
+    trees = OS.grow_forest(S.training_set(read_train(spark, folder), features), DEFAULT.forest, DEFAULT.forest.mtry)
+    return OS.score_reasons(trees, S.scoring_set(read_test(spark, folder), features))
+
+
+def next_period_backtest(spark, folder):
+    """Whether a forest taught by earlier bids still catches bots in the last period."""
+    return J.next_period_backtest(_bids(spark, folder), read_train(spark, folder), run_folder(spark, "next_period_backtest"))
+
+
+def daily_block_list(spark, folder):
+    """Which test bidders to block after the day's uploads."""
+    return J.daily_block_list(_bids(spark, folder), read_uploads(spark, folder), read_train(spark, folder),
+                              read_test(spark, folder), run_folder(spark, "daily_block_list"))
+
+
+def train_test_drift(spark, folder):
+    """How far each feature's distribution differs between labelled and test bidders."""
+    features = stored(_features(spark, folder), "features")
+    return feature_drift(S.training_set(read_train(spark, folder), features), S.scoring_set(read_test(spark, folder), features))
 
 
 def score_bidders(spark, folder):
@@ -398,6 +437,15 @@ def bot_score_submission(spark, folder):
                                   run_folder(spark, "bot_score_submission"))
 
 
+def score_csv_files(spark, folder):
+    """The scored submission by way of CSV files of the bid log and both rosters."""
+    out = run_folder(spark, "score_csv_files")
+    paths = [os.path.join(out, name) for name in ("bids_csv", "train_csv", "test_csv")]
+    for table, path in zip((_bids(spark, folder), read_train(spark, folder), read_test(spark, folder)), paths):
+        write_csv(table, path)
+    return J.score_csv_files(spark, *paths, out)
+
+
 # ---- streams ----
 
 def _bid_stream(spark, folder):

@@ -2,12 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from bidlens.config import BidConfig
 from bidlens.operators import auctions as A
 from bidlens.operators import bidders as B
 from bidlens.operators import diagnostics as D
+from bidlens.operators.ranks import in_order
 from bidlens.plans.features import bidder_features
 from tests.fixtures import BID_DDL
 
@@ -100,15 +102,21 @@ def _random_log(spark, n=600, seed=11):
     return bids(spark, rows)
 
 
-def test_late_arrivals_brute_force(spark):
-    df = _random_log(spark)
+@pytest.mark.parametrize("spread", [1, 10**9])
+def test_late_arrivals_brute_force(spark, spread):
+    """In several blocks, of equal row counts however sparse the bid ids are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    df = _random_log(spark).withColumn("bid_id", F.col("bid_id") * spread)
+    blocks = in_order(df.select("bid_id"), [F.col("bid_id")]).groupBy("block").count()
+    assert 2 < blocks.count() <= 8
     rows = sorted(df.select("bid_id", "time").collect())
     want, best = {}, None
     for bid_id, t in rows:
         if best is not None and best > t:
             want[bid_id] = best - t
         best = t if best is None else max(best, t)
-    got = {r.bid_id: r.lateness for r in D.late_arrivals(df, block_size=16).collect()}
+    got = {r.bid_id: r.lateness for r in D.late_arrivals(df).collect()}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == want
 
 

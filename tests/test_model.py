@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlens.config import BidConfig, ForestConfig
 from bidlens.model import forest as RF
+from bidlens.model import own_samples as OS
 from bidlens.model import sets as S
 from bidlens.plans import jobs
 from bidlens.plans.features import FEATURE_COLUMNS, bidder_features
@@ -14,7 +15,7 @@ from bidlens.plans.jobs import bot_score_submission
 from bidlens.sources.csv_io import write_csv
 from tests.fixtures import BID_DDL
 
-SMALL = ForestConfig(num_trees=12, trees_per_bag=4, sweep_mtry=(2, 3), parallelism=4)
+SMALL = ForestConfig(num_trees=12, sweep_mtry=(2, 3), parallelism=4)
 
 
 @pytest.fixture(scope="module")
@@ -76,15 +77,16 @@ def test_score_is_the_share_of_tree_votes(world):
     assert any(0 < v < 1 for v in want.values())
 
 
-def test_bagged_oob_and_sweep_shapes(world):
+def test_oob_and_sweep_shapes(world):
     bids, train, test, feats = world
     ts = S.training_set(train, feats)
-    err = {r.scope: r.error for r in RF.forest_oob(ts, SMALL, 3, exclude=("tottime",)).collect()}
+    trees = OS.grow_forest(ts, SMALL, 3, exclude=("tottime",))
+    err = {r.scope: r.error for r in OS.forest_oob(trees, ts, SMALL, exclude=("tottime",)).collect()}
     assert set(err) == {"overall", "0", "1"} and all(0.0 <= v <= 1.0 for v in err.values())
-    sweep = RF.mtry_sweep(ts, SMALL)
+    sweep = OS.mtry_sweep(ts, SMALL)
     assert sweep.count() == 2 * 12
     assert sweep.where(F.col("oob_error").isNotNull()).count() > 0
-    best = RF.best_mtry(sweep, 12).first()
+    best = OS.best_mtry(sweep, 12).first()
     assert best.mtry in (2, 3)
 
 

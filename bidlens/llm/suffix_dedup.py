@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.session import stored
+from bidlens.session import checkpointed, stored
 from bidlens.llm.words import WordTable, gather_runs, mix, text_chunks, window_names
 
 LENGTH = 400
@@ -165,7 +165,7 @@ def _repeated_starts(rows: DataFrame, texts: DataFrame, steps: list[int], length
     """(core, hull, runs): which starts of each distinct hull in ``rows`` have a string that is elsewhere too, as (at, n)."""
     hulls = rows.groupBy("core", "hull", "width", "lead").agg(F.count("*").alias("copies"), F.min(F.struct(*TEXT, "first")).alias("sample"))
     if steps:
-        hulls = hulls.checkpoint()
+        hulls = checkpointed(hulls)
     again = hulls.where("copies > 1").select("core", "hull", F.expr("array(struct(0 as at, width as n))").alias("runs"))
     if not steps:
         return again
@@ -261,14 +261,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: bool = False) -
     A character cut in two is dropped, n_chars (where there is such a column) follows the text, and a
     document of which nothing is left goes.
     """
-    runs = repeated_runs(docs.select("text"), length, words).select(
-        F.col("text_hash").alias("_hash"), F.col("n_bytes").alias("_bytes"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")
-    )
-    joined = docs.join(runs, (F.xxhash64("text") == F.col("_hash")) & (F.octet_length("text") == F.col("_bytes")), "left")
+    # Columns go by position here, so no name can clash with the documents' own.
+    runs = repeated_runs(docs.select("text"), length, words)
+    whole = docs.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_hash"), F.octet_length("text").cast("long").alias("n_bytes"))
     names, at = docs.columns, docs.columns.index("text")
+    joined = whole.join(runs, TEXT, "left").select("document.*", "starts", "ends").toDF(*map(str, range(len(names) + 2)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_chunks(batches):
+        for part, texts in text_chunks(batches, column=str(at)):
             old, starts, ends = part.column(at), part.column(len(names)), part.column(len(names) + 1)
             new = [
                 t.as_py() if not a.is_valid else keep(b, a.as_py(), e.as_py()).decode("utf-8", "ignore")
@@ -279,5 +279,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: bool = False) -
             out = pa.RecordBatch.from_arrays(columns, names=names)
             yield out.filter(pa.array([not (a.is_valid and not n) for n, a in zip(new, starts)], pa.bool_()))
 
-    cut = joined.drop("_hash", "_bytes").mapInArrow(run, docs.schema)
+    cut = joined.mapInArrow(run, docs.schema)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut

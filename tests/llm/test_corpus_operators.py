@@ -207,3 +207,12 @@ def test_language_model(docs):
         unseen = seats[0].probability(np.zeros(1, np.int64), np.zeros(1, bool), np.array([context]))[0]
         assert whole + unseen == pytest.approx(1, abs=0.01)
     assert LM.score(docs.limit(0), LM.train(docs.limit(0))).count() == 0
+
+
+def test_columns_of_documents_may_have_any_name(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    names = ["_hash", "starts", "ends", "text_hash", "n_bytes", "document"]
+    table = spark.createDataFrame([(i, f"t{i} {passage}", *range(6)) for i in range(3)] + [(3, None, *range(6))], "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    left = remove_repeats(table, 51, words=True)
+    assert left.columns == table.columns
+    assert sorted(tuple(r) for r in left.collect()) == [(i, f"t{i} " if i < 3 else None, *range(6)) for i in range(4)]

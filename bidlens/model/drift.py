@@ -6,21 +6,22 @@ or below a value.  Values are counted first, then summed up in order across task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.model.sets import KEY
 from bidlens.operators.quantiles import wide_quantiles
-from bidlens.operators.ranks import earlier_blocks, in_order
+from bidlens.operators.ranks import running_sums
 from bidlens.plans.features import FEATURE_COLUMNS
 from bidlens.session import stored
 
 SIDES = ["train", "test"]
 
 
-def _values(rows: DataFrame, side: str) -> DataFrame:
+def feature_values(rows: DataFrame) -> DataFrame:
+    """(bidder_id, feature, value): a row for every feature of a bidder."""
     each = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in FEATURE_COLUMNS])
-    return rows.select(KEY, F.lit(side).alias("side"), F.explode(each).alias("v")).select(KEY, "side", "v.feature", "v.value")
+    return rows.select(KEY, F.explode(each).alias("v")).select(KEY, "v.feature", "v.value")
 
 
 def feature_drift(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -28,19 +29,14 @@ def feature_drift(train: DataFrame, test: DataFrame) -> DataFrame:
 
     Where a set has no rows, its median and every distance are null.
     """
-    values = stored(_values(train, "train").unionByName(_values(test, "test")), "feature-values")
+    sides = [feature_values(rows).withColumn("side", F.lit(s)) for s, rows in zip(SIDES, (train, test))]
+    values = stored(sides[0].unionByName(sides[1]), "feature-values")
     counts = values.groupBy("feature", "value").agg(*[F.count_if(F.col("side") == s).alias(s) for s in SIDES])
-    placed = in_order(counts, [F.col("feature"), F.col("value")])
-    blocks = placed.groupBy("feature", "block").agg(*[F.sum(s).alias(s) for s in SIDES])
-    before, feature = earlier_blocks("feature"), Window.partitionBy("feature")
-    blocks = blocks.select(
-        "feature", "block", *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"{s}_before") for s in SIDES],
-        *[F.sum(s).over(feature).alias(f"{s}_all") for s in SIDES],
+    totals = counts.groupBy("feature").agg(*[F.sum(s).alias(f"{s}_all") for s in SIDES])
+    share = [F.try_divide(F.col(s), F.col(f"{s}_all")) for s in SIDES]
+    distance = running_sums(counts, "feature", "value", SIDES).join(totals, "feature").groupBy("feature").agg(
+        F.max(F.abs(share[0] - share[1])).alias("distance")
     )
-    so_far = Window.partitionBy("feature", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    sums = placed.select("feature", "block", *[F.sum(s).over(so_far).alias(s) for s in SIDES]).join(F.broadcast(blocks), ["feature", "block"])
-    share = [F.try_divide(F.col(s) + F.col(f"{s}_before"), F.col(f"{s}_all")) for s in SIDES]
-    distance = sums.groupBy("feature").agg(F.max(F.abs(share[0] - share[1])).alias("distance"))
     medians = [
         wide_quantiles(values.where(F.col("side") == s), ["feature"], "value", [KEY], {f"{s}_median": 0.5}) for s in SIDES
     ]

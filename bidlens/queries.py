@@ -17,7 +17,9 @@ from bidlens.model import forest as RF
 from bidlens.model import oob as OOB
 from bidlens.model import own_samples as OS
 from bidlens.model import sets as S
+from bidlens.model.comparison import compare_by_folds
 from bidlens.model.drift import feature_drift
+from bidlens.model.lookalikes import lookalikes
 from bidlens.operators import approx as X
 from bidlens.operators import auctions as A
 from bidlens.operators import bidders as B
@@ -328,6 +330,16 @@ def bidder_rings(spark, folder):
     return R.bidder_rings(read_network_bids(spark, folder), read_train(spark, folder))
 
 
+def lockstep_bidders(spark, folder):
+    """Pairs of bidders that keep bidding within seconds of each other."""
+    return R.lockstep_pairs(_bids(spark, folder), 4 * DEFAULT.gap_unit)
+
+
+def bot_lookalikes(spark, folder):
+    """For each known bot, the ten unlabelled bidders that behave most like it."""
+    return lookalikes(_features(spark, folder), read_train(spark, folder))
+
+
 # ---- rosters and model ----
 
 def training_set(spark, folder):
@@ -419,6 +431,11 @@ def daily_block_list(spark, folder):
                               read_test(spark, folder), run_folder(spark, "daily_block_list"))
 
 
+def compare_models(spark, folder):
+    """Boosted trees and the random forest side by side, on labelled bidders that neither has seen."""
+    return compare_by_folds(_stored_training(spark, folder), run_folder(spark, "compare_models"))
+
+
 def train_test_drift(spark, folder):
     """How far each feature's distribution differs between labelled and test bidders."""
     features = stored(_features(spark, folder), "features")

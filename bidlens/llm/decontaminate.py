@@ -11,7 +11,8 @@ Word-for-word windows (letter case and outer punctuation aside) are joined too
 and need no such check.
 
 An item shorter than a window is looked for as a whole, unless it has fewer than
-SHORTEST words, which are no evidence of anything.  Template windows that hold
+``shortest`` words: "yes" or "in 1912" in a document is no evidence of anything.  With
+``shortest`` 1 every item is looked for.  Template windows that hold
 fewer literal words than placeholders are no evidence and are not used.  Null and
 empty texts or items match nothing.  Repeated rows give repeated findings.
 """
@@ -120,14 +121,14 @@ def _evidence(words: _Words, starts: np.ndarray, keys: np.ndarray, length: int,
     return mostly & (np.minimum(words.sizes[words.text[starts]], WINDOW) == length)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """(doc_id, item_id, text_hash, n_windows, reworded): documents that hold a passage of a benchmark item.
 
     n_windows counts the matching windows; reworded is true where none of them is word for word.
     """
     items = (
         benchmark.selectExpr("cast(item_id as long) row_id", "text")
-        .mapInArrow(_find(_evidence, list(range(SHORTEST, WINDOW + 1))), FOUND)
+        .mapInArrow(_find(_evidence, list(range(shortest, WINDOW + 1))), FOUND)
         .selectExpr("row_id item_id", "key", "length", "at item_at", "slots item_slots")
         .checkpoint()
     )
@@ -157,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """The rows of ``docs``, all columns, whose text holds no passage of a benchmark item."""
-    leaked = find_leaks(docs, benchmark).select(F.col("text_hash").alias("_leaked")).distinct()
+    leaked = find_leaks(docs, benchmark, shortest).select(F.col("text_hash").alias("_leaked")).distinct()
     return docs.join(leaked, F.xxhash64("text") == F.col("_leaked"), "left_anti")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -128,16 +128,21 @@ def _best_step(lengths, bins, fill, where, open_items, source, size):
     other = (fill >= fill[source]) & (fill < size)
     other[source] = False
     best, step = 0, None
-    items = bins[source]
-    groups = [(i,) for i in items] + (list(combinations(items, 2)) if len(items) <= 40 else [])
+    # Only the total length of what moves counts, so two documents of each length stand for all, and one group for each total.
+    alike: dict[int, list[int]] = {}
+    for item in bins[source]:
+        alike.setdefault(int(lengths[item]), []).append(item)
+    some = [i for own in alike.values() for i in own[:2]]
+    groups = {}
+    for gone in chain(((i,) for i in some), combinations(some, 2)):
+        groups.setdefault(int(lengths[list(gone)].sum()), gone)
     targets = np.flatnonzero(other)
     if not len(targets):
         return None
     widest = int(targets[room[targets].argmax()])
     held = open_items[other[where[open_items]]]
     held_length, held_room = lengths[held], room[where[held]]
-    for gone in groups:
-        total = int(lengths[list(gone)].sum())
+    for total, gone in groups.items():
         if best < total <= room[widest]:
             best, step = total, (gone, widest, None)
         gain = total - held_length

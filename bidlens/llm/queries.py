@@ -72,8 +72,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all token ids to compressed files and report what is read back from them."""
     path = run_folder(spark, "token-files")
-    frequencies = write_ids(table(spark, folder, "documents"), word_vocabulary(), path)
-    return read_ids(spark.read.parquet(path), frequencies)
+    write_ids(table(spark, folder, "documents"), word_vocabulary(), path)
+    return read_ids(spark, path)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

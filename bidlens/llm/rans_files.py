@@ -7,12 +7,14 @@ static frequency table, taken from every document.  A block's checkpoints say
 where each segment begins, and a checksum per segment is compared when it is
 read, so any segment of any block can be decoded alone and in parallel.
 
-Files are Parquet, one row per block; Spark writes and reads them.  A null or
+Files are Parquet, written and read by Spark: ``blocks`` with one row per block, and ``frequencies`` with how often
+each id occurs, from which any later session makes the same table.  A null or
 empty text is its end id alone.  Repeated rows are written as often as they occur.
 """
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlens.session import stored
@@ -140,8 +142,8 @@ def _tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return stored(ordered.mapInArrow(run, schema), "token-ids")
 
 
-def _frequencies(blocks: DataFrame) -> FrequencyTable:
-    """The shared table; what reaches the driver is one count per id of the vocabulary."""
+def _count_ids(blocks: DataFrame) -> DataFrame:
+    """(id, n) for each id that occurs."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
@@ -153,16 +155,22 @@ def _frequencies(blocks: DataFrame) -> FrequencyTable:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
-    counted = blocks.select("counts").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    return blocks.select("counts").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def read_frequencies(spark: SparkSession, path: str) -> FrequencyTable:
+    """The table that the files in ``path`` were written with; what reaches the driver is one count per id of the vocabulary."""
+    counted = spark.read.parquet(os.path.join(path, "frequencies")).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 0, np.int64)
     counts[counted["id"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
     return FrequencyTable.of(counts)
 
 
-def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> FrequencyTable:
-    """Encode every text, append ``end_id``, and write coded blocks to ``path``; returns the table to read them with."""
+def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
+    """Encode every text, append ``end_id``, and write the coded files to ``path``."""
     blocks = _tokenised(docs, tokenizer, end_id)
-    table = _frequencies(blocks)
+    _count_ids(blocks).coalesce(1).write.parquet(os.path.join(path, "frequencies"))
+    table = read_frequencies(docs.sparkSession, path)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))  # one row per task
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
@@ -182,12 +190,12 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID)
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "start", "n_ids", "doc_ids", "sizes", "places", "sums", "payload"])
 
     schema = "part int, block int, start long, n_ids long, doc_ids array<long>, sizes array<long>, places array<long>, sums array<long>, payload binary"
-    placed.mapInArrow(run, schema).write.option("compression", "none").parquet(path)
-    return table
+    placed.mapInArrow(run, schema).write.option("compression", "none").parquet(os.path.join(path, "blocks"))
 
 
-def read_ids(blocks: DataFrame, table: FrequencyTable) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) of every document, decoded from written blocks."""
+def read_ids(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) of every document, decoded from the files in ``path``."""
+    table, blocks = read_frequencies(spark, path), spark.read.parquet(os.path.join(path, "blocks"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from bidlens.llm.edit_counts import count_after_edits
-from bidlens.llm.packing import best_fit, local_search, pack
+from bidlens.llm.packing import _best_step, best_fit, local_search, pack
 from bidlens.llm.rans_files import DamagedBlock, FrequencyTable, decode_block, encode_block, read_ids, write_ids
 from bidlens.llm.token_ids import TextEncoder
 
@@ -71,9 +71,16 @@ def test_local_search_empties_what_a_poor_start_leaves():
     assert len(better) <= 1.03 * len(best_fit(lengths, 1024))
 
 
+def test_local_search_exchanges_two_for_one_among_many():
+    # The second sequence has room for one token more; only documents of 3 and 4 tokens for that of 6 use it.
+    lengths, bins = np.array([3] * 30 + [4] * 30 + [6, 993]), [list(range(60)), [60, 61]]
+    gone, target, back = _best_step(lengths, bins, np.array([210, 999]), np.repeat([0, 1], [60, 2]), np.arange(62), 0, 1000)
+    assert (lengths[list(gone)].sum(), target, back) == (7, 1, 60)
+
+
 def test_token_files_give_back_all_ids(spark, docs, whole, vocabulary, scratch_dir):
-    table = write_ids(docs, vocabulary, scratch_dir + "/ids")
-    rows = read_ids(spark.read.parquet(scratch_dir + "/ids"), table).orderBy("start").collect()
+    write_ids(docs, vocabulary, scratch_dir + "/ids")
+    rows = read_ids(spark.newSession(), scratch_dir + "/ids").orderBy("start").collect()
     assert [r.start for r in rows] == np.append(0, np.cumsum([r.n_tokens for r in rows])[:-1]).tolist()
     assert [r.doc_id for r in rows] == sorted((r.doc_id for r in rows), key=lambda d: (d is not None, d))
     assert sorted(r.ids_crc32 for r in rows) == sorted(_crc(ids + [2]) for _, ids in whole)
@@ -105,5 +112,5 @@ def test_counts_follow_edits(spark, docs, vocabulary):
 def test_empty_tables(spark, docs, vocabulary, scratch_dir):
     none = docs.limit(0)
     assert pack(none, vocabulary).count() == 0
-    table = write_ids(none, vocabulary, scratch_dir + "/none")
-    assert read_ids(spark.read.parquet(scratch_dir + "/none"), table).count() == 0
+    write_ids(none, vocabulary, scratch_dir + "/none")
+    assert read_ids(spark, scratch_dir + "/none").count() == 0

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from bidlens.llm.edit_counts import count_after_edits
+from bidlens.llm.edit_counts import apply_edits, count_after_edits, count_leaves
 from bidlens.llm.packing import _best_step, best_fit, local_search, pack
 from bidlens.llm.rans_files import DamagedBlock, FrequencyTable, decode_block, encode_block, read_ids, write_ids
 from bidlens.llm.token_ids import TextEncoder
@@ -109,8 +109,31 @@ def test_counts_follow_edits(spark, docs, vocabulary):
     assert {d: r.tokens_after for d, r in got.items()} == {d: len(tokenizer.encode(t, add_special_tokens=False).ids) for d, t in texts.items()}
 
 
+def test_later_edits_use_the_stored_leaves(spark, vocabulary, scratch_dir):
+    rng = random.Random(12)
+    texts = {d: " ".join(rng.choices(["the", "Auction", "bids,", "naïve", "42", "lot.\n"], k=n)) for d, n in enumerate((0, 1, 400, 5000, 900_000))}
+    tokenizer, encoded = Tokenizer.from_file(vocabulary), 0
+    counted = count_leaves(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), vocabulary)
+    for turn in range(3):
+        path = f"{scratch_dir}/leaves-{turn}"
+        counted.write.parquet(path)
+        edits = [(d, k, rng.randint(0, len(t)), rng.choice([0, 5, 300]), rng.choice(["", "new", " a b ", "long text " * 200])) for d, t in texts.items() for k in range(3)]
+        for d, _, start, length, new in edits:
+            start = min(start, len(texts[d]))
+            texts[d] = texts[d][:start] + new + texts[d][start + length :]
+        made = spark.createDataFrame(edits, "doc_id long, edit int, start int, length int, new_text string")
+        counted = apply_edits(spark.read.parquet(path), made, vocabulary)
+        rows = {r.doc_id: r for r in counted.collect()}
+        assert {d: r.text for d, r in rows.items()} == texts
+        assert {d: r.tokens_after for d, r in rows.items()} == {d: len(tokenizer.encode(t, add_special_tokens=False).ids) for d, t in texts.items()}
+        assert all(sum(r.leaf_tokens) == r.tokens_after and max(r.leaf_characters) < 600 for r in rows.values())
+        encoded += sum(r.encoded_characters for r in rows.values())
+    assert encoded < 3 * 15 * 4000 < len(texts[4])
+
+
 def test_empty_tables(spark, docs, vocabulary, scratch_dir):
     none = docs.limit(0)
     assert pack(none, vocabulary).count() == 0
+    assert count_after_edits(none, spark.createDataFrame([], "doc_id long, edit int, start int, length int, new_text string"), vocabulary).count() == 0
     write_ids(none, vocabulary, scratch_dir + "/none")
     assert read_ids(spark, scratch_dir + "/none").count() == 0

@@ -1,17 +1,19 @@
 """Shards of equal row counts that keep linked documents together, by balanced label propagation.
 
 Documents link when their texts are equal.  A shard's quota is its share of all
-rows.  Large groups are placed first, the largest before the others, each whole
-in the fullest shard that has room for it.  A group that no shard has room for is
-cut into as few parts as the emptiest shards allow.
+rows.  Only a group that no shard could hold is cut beforehand, into as few parts
+as fit.
 
-The documents of small groups start in a shard given by a hash.  In each round a
+All other linked documents start in a shard given by a hash.  In each round a
 group's documents move towards the shard that already holds most of them, as far
 as the room there allows: if more rows want in than it has room for, each group
 goes with the matching probability, drawn from a hash so that a repeated task
-decides alike.  Bundles of small groups that chose one shard then settle there, or
-in another one if it is full.  Documents without links fill the shards exactly, so
-counts differ by one at most.
+decides alike.  Copies in one shard count as one row with their number, so a round
+never moves the documents themselves.
+
+Then the groups settle where they are, the largest first and small ones in
+bundles; what finds its shard full goes where it fits best.  Documents without
+links fill the shards exactly, so counts differ by one at most.
 
 A null text counts as empty.  Repeated rows are rows of their own.
 """
@@ -19,14 +21,16 @@ A null text counts as empty.  Repeated rows are rows of their own.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bidlens.session import checkpointed
+
 SHARDS = 16
 ROUNDS = 4
 # Rows numbered by one window task, on average.
 BLOCK_ROWS = 100_000
-# Small groups of a shard settle in so many bundles; a group with more rows than such a part of a shard is large.
+# Small groups of a shard settle in so many bundles; a group with more rows than such a part of a shard settles alone.
 BUNDLES = 64
 GROUP = ["text_hash", "size"]
 
@@ -77,25 +81,31 @@ def _settle(rows: DataFrame, pieces: list[tuple[int, int, int, int]], blocks: in
     return whole.unionByName(parts).drop("unit", "begin", "end")
 
 
-def _favourites(linked: DataFrame, turn: int) -> DataFrame:
+def _favourites(votes: DataFrame, turn: int) -> DataFrame:
     """Per group: the shard that holds most of its rows (target), all its rows and those there."""
-    votes = linked.groupBy(*GROUP, "shard").agg(F.count("*").alias("n"))
     return votes.groupBy(*GROUP).agg(
         F.max_by("shard", F.struct("n", F.expr(f"xxhash64(text_hash, shard, {turn})"))).alias("target"),
         F.sum("n").alias("rows"), F.max("n").alias("there"),
     )
 
 
-def _move(linked: DataFrame, room: list[int], turn: int) -> DataFrame:
-    """One round: the rows of each group that may go move to its favourite shard."""
-    groups = _favourites(linked, turn)
+def propagate(votes: DataFrame, room: list[int], turn: int) -> DataFrame:
+    """One round over ``votes`` (text_hash, size, shard, n): the groups that may go move to their favourite shard."""
+    groups = _favourites(votes, turn)
     wanted = groups.groupBy("target").agg(F.sum(F.expr("rows - there")).alias("coming"), F.sum("there").alias("staying"))
     free = f"array({', '.join(f'{n}L' for n in room)})[target]"
     quota = wanted.selectExpr("target", f"greatest(0, {free} - staying) / greatest(coming, 1) as chance")
     going = groups.join(F.broadcast(quota), "target").selectExpr(  # one row per shard
         *GROUP, f"if(pmod(xxhash64(text_hash, {turn}), 1000000) < 1000000 * chance, target, null) as target"
     )
-    return linked.join(going, GROUP).withColumn("shard", F.coalesce("target", "shard")).drop("target")
+    moved = votes.join(going, GROUP).withColumn("shard", F.coalesce("target", "shard"))
+    return moved.groupBy(*GROUP, "shard").agg(F.sum("n").alias("n"))
+
+
+def _numbered_groups(groups: list[Row], spark: SparkSession) -> DataFrame:
+    """A small table of ``groups`` (fewer than shards * BUNDLES), each a unit of its own."""
+    columns = {n: pa.array([g[n] for g in groups], pa.int64()) for n in GROUP} | {"unit": pa.array(range(len(groups)), pa.int64())}
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
@@ -104,33 +114,42 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
     size is the text's bytes plus one; the law is ``rows``: shard counts differ by one at most; slots
     number a shard's rows from 0 without gaps; grown_shard is null under this law.
     """
-    rows = docs.selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text").selectExpr(
+    rows = checkpointed(docs.selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text").selectExpr(
         "doc_id", "cast(octet_length(text) + 1 as long) size", "crc32(cast(text as binary)) text_crc32", "xxhash64(text) text_hash"
-    ).checkpoint()
+    ))
     total = rows.count()
     blocks = -(-total // BLOCK_ROWS) or 1
     quota = [total // shards + (s < total % shards) for s in range(shards)]
     room = list(quota)
 
-    repeated = rows.groupBy(*GROUP).agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()
-    small = f"copies <= {total // shards // BUNDLES}"
-    found = repeated.where(f"not {small}").orderBy(*GROUP).collect()  # fewer than shards * BUNDLES, however many rows there are
-    columns = {n: pa.array([g[n] for g in found], pa.int64()) for n in GROUP} | {"unit": pa.array(range(len(found)), pa.int64())}
-    large = F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
-    pieces = _place([(k, g["copies"], None) for k, g in enumerate(found)], room)
-    linked = _settle(rows.join(large, GROUP), pieces, blocks, "doc_id, text_hash")
+    repeated = checkpointed(rows.groupBy(*GROUP).agg(F.count("*").alias("copies")).where("copies > 1"))
+    too_large = repeated.where(f"copies > {max(quota)}").orderBy(*GROUP).collect()  # fewer than shards
+    pieces = _place([(k, g["copies"], None) for k, g in enumerate(too_large)], room)
 
-    others = rows.join(large, GROUP, "left_anti")
     start = F.expr(f"pmod(xxhash64(doc_id, text_hash), {shards})")
-    moving = others.join(repeated.where(small).select(*GROUP), GROUP).withColumn("shard", start).checkpoint()
+    fitting = repeated.where(f"copies <= {max(quota)}").select(*GROUP)
+    # Copies are counted before they meet, so a group brings at most a row for each shard and task.
+    votes = checkpointed(rows.groupBy(*GROUP, start.alias("shard")).agg(F.count("*").alias("n")).join(fitting, GROUP))
     for turn in range(rounds):
-        moving = _move(moving, room, turn).checkpoint()
-    bundle = F.expr(f"target * {BUNDLES} + pmod(xxhash64(text_hash, 'bundle'), {BUNDLES})").alias("unit")
-    bundled = moving.drop("shard").join(_favourites(moving, rounds).select(*GROUP, bundle), GROUP).checkpoint()
-    sizes = bundled.groupBy("unit").count().orderBy("unit").collect()  # at most shards * BUNDLES
-    pieces = _place([(b["unit"], b["count"], b["unit"] // BUNDLES) for b in sizes], room)
-    # Equal texts are numbered in a row, so a cut bundle cuts one group at most at each seam.
-    linked = linked.unionByName(_settle(bundled, pieces, blocks, "text_hash")).checkpoint()
+        votes = checkpointed(propagate(votes, room, turn))
+    found = checkpointed(_favourites(votes, rounds))
+
+    small = f"rows <= {total // shards // BUNDLES}"
+    alone = found.where(f"not {small}").orderBy(*GROUP).collect()  # fewer than shards * BUNDLES, however many rows there are
+    bundle = F.expr(f"cast(target * {BUNDLES} + pmod(xxhash64(text_hash, 'bundle'), {BUNDLES}) as long)").alias("unit")
+    bundles = found.where(small).groupBy(bundle).agg(F.sum("rows").alias("rows")).orderBy("unit").collect()  # at most shards * BUNDLES
+    large, begin = too_large + alone, len(too_large + alone)
+    units = [(len(too_large) + k, g["rows"], g["target"]) for k, g in enumerate(alone)]
+    units += [(begin + b["unit"], b["rows"], b["unit"] // BUNDLES) for b in bundles]
+    pieces += _place(units, room)
+    known = _numbered_groups(large, rows.sparkSession)
+    others = rows.join(known, GROUP, "left_anti")
+    bundled = others.join(found.where(small).select(*GROUP, (bundle + begin).alias("unit")), GROUP)
+    # Equal texts of a bundle are numbered in a row, so a cut bundle cuts one group at most at each seam.
+    linked = checkpointed(
+        _settle(rows.join(known, GROUP), [p for p in pieces if p[0] < begin], blocks, "doc_id, text_hash")
+        .unionByName(_settle(bundled, [p for p in pieces if p[0] >= begin], blocks, "text_hash"))
+    )
 
     spare = _numbered(others.join(repeated, GROUP, "left_anti").withColumn("all", F.lit(0)), ["all"], blocks).drop("all")
     # Spare rows fill the shards' free places one shard after another.

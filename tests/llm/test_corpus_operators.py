@@ -13,7 +13,7 @@ from bidlens.llm import language_model as LM
 from bidlens.llm.decontaminate import drop_leaks, find_leaks
 from bidlens.llm.quadratic_classifier import classify, fit, keep_good
 from bidlens.llm.quality_rules import apply_rules, grow
-from bidlens.llm.sharding import assign_shards
+from bidlens.llm.sharding import assign_shards, propagate
 from bidlens.llm.simhash import group_near_copies, keep_one_of_each_group
 from bidlens.llm.suffix_dedup import removal_report, remove_repeats
 from bidlens.llm.text_stats import COUNTS, chunk_counts, document_stats
@@ -155,6 +155,32 @@ def test_groups_that_fit_into_a_shard_stay_whole(spark):
     assert [sorted(slots[s]) for s in range(16)] == [list(range(1000))] * 16
 
 
+def test_small_tables_keep_copies_together(spark):
+    texts = [t for k in range(20) for t in [f"copy {k}"] * (2 + k % 3)] + [f"single {k}" for k in range(100)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = {}
+    for r in assign_shards(table).collect():
+        places.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert {len(p) for p in places.values()} == {1}
+
+
+def test_rounds_cut_fewer_links_and_respect_the_room(spark):
+    rng = random.Random(3)
+    groups = {k: rng.choice([2, 5, 40, 300]) for k in range(200)}
+    votes = Counter((k, rng.randrange(4)) for k, n in groups.items() for _ in range(n))
+    table = spark.createDataFrame([(k, 1, s, n) for (k, s), n in votes.items()], "text_hash long, size long, shard long, n long")
+    spread = [len(votes)]
+    for turn in range(3):
+        table = propagate(table, [sum(groups.values()) // 4 + 400] * 4, turn)
+        rows = table.collect()
+        held = Counter()
+        for r in rows:
+            held[r.text_hash] += r.n
+        assert held == groups
+        spread.append(len(rows))
+    assert spread == sorted(spread, reverse=True) and spread[-1] < 1.3 * len(groups)
+
+
 def test_counts_of_a_text():
     text = "A b\n\nlot of #1 lots\nA b\n  \nA b " + "one two three four five six seven eight " * 2
     row = dict(zip(COUNTS, chunk_counts([b"", text.encode()])[1].tolist()))

@@ -160,5 +160,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST)
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """The rows of ``docs``, all columns, whose text holds no passage of a benchmark item."""
-    leaked = find_leaks(docs, benchmark, shortest).select(F.col("text_hash").alias("_leaked")).distinct()
-    return docs.join(leaked, F.xxhash64("text") == F.col("_leaked"), "left_anti")
+    leaked = find_leaks(docs, benchmark, shortest).select("text_hash").distinct()
+    # Columns are taken from their tables, so no name can clash with the documents' own.
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["text_hash"], "left_anti")

@@ -1,8 +1,9 @@
 """A hierarchical Pitman-Yor language model, trained and applied as Spark jobs.
 
-The context of a word is the end of the word before it.  Each context is a
-restaurant; contexts with the same last byte share a parent restaurant, and all
-parents share the root.  A word's occurrences are customers; each table in a
+The context of a word is the whole word before it, in a fixed number of slots that
+hashes fill evenly, so every new word teaches something about what follows it.
+Each context is a restaurant; contexts of words with the same ending share a parent
+restaurant, and all parents share the root.  A word's occurrences are customers; each table in a
 restaurant sends one customer to its parent.  The root's own base is open: a
 table there is a new word, so the model has a probability for words it never saw.
 
@@ -71,9 +72,10 @@ class Totals:
 
 
 def _describe(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's hash, and the context it is for the next word."""
+    """Each word's hash, and the context it is for the next word: a slot for the word among those for its last two bytes."""
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-    return hashes, np.array([w[-1] * PER_PARENT + xxhash.xxh32_intdigest(w[-3:-1]) % PER_PARENT for w in words], np.uint16)
+    endings = np.array([xxhash.xxh32_intdigest(w[-2:]) % PARENTS for w in words], np.uint64)
+    return hashes, (endings * np.uint64(PER_PARENT) + hashes % np.uint64(PER_PARENT)).astype(np.uint16)
 
 
 def _tokens(texts: list[bytes], table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -237,8 +238,74 @@ def test_language_model(docs):
 
 def test_columns_of_documents_may_have_any_name(spark):
     passage = " ".join(f"w{i}" for i in range(60))
-    names = ["_hash", "starts", "ends", "text_hash", "n_bytes", "document"]
-    table = spark.createDataFrame([(i, f"t{i} {passage}", *range(6)) for i in range(3)] + [(3, None, *range(6))], "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    names = ["_hash", "starts", "ends", "text_hash", "n_bytes", "document", "_leaked", "item_id", "score", "quality", "component_id", "fingerprint"]
+    values = range(len(names))
+    table = spark.createDataFrame([(i, f"t{i} {passage}", *values) for i in range(3)] + [(3, None, *values)], "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
     left = remove_repeats(table, 51, words=True)
     assert left.columns == table.columns
-    assert sorted(tuple(r) for r in left.collect()) == [(i, f"t{i} " if i < 3 else None, *range(6)) for i in range(4)]
+    assert sorted(tuple(r) for r in left.collect()) == [(i, f"t{i} " if i < 3 else None, *values) for i in range(4)]
+    benchmark = spark.createDataFrame([(1, "t1 w0 w1 w2 w3 w4 w5 w6 w7 w8 w9")], "item_id long, text string")
+    for kept, ids in (
+        (drop_leaks(table, benchmark), {3}),
+        (keep_one_of_each_group(table.where("doc_id = 3")), {3}),
+        (keep_good(table, fit(document_stats(table), spark.createDataFrame([], "doc_id long, quality int"))), {0, 1, 2, 3}),
+    ):
+        assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == ids
+
+
+def test_form_counts_match_brute_force(spark):
+    rng = random.Random(11)
+    lines = ["a b c d e f g h i", "one $5 & two", " ", "", "#", "ü|é", "a b", "x\x0by\x0cz"]
+    texts = [rng.choice(["\n", "\n", " "]).join(rng.choices(lines, k=rng.choice([0, 1, 4, 30]))) for _ in range(60)] + [None, " \n ", "w " * 2_500_000]
+    want = []
+    for k, text in enumerate(texts):
+        data = (text or "").encode()
+        words, seen, again = data.split(), set(), 0
+        for line in data.split(b"\n"):
+            again += bool(line.split()) and line in seen
+            seen.add(line)
+        windows = [b" ".join(words[i : i + 8]) for i in range(len(words) - 7)]
+        found, repeated = Counter(windows), np.zeros(len(words), bool)
+        for i in (i for i, w in enumerate(windows) if found[w] > 1):
+            repeated[i : i + 8] = True
+        n = int(repeated.sum())
+        failed = len(words) < 20 or 100 * n > 30 * len(words)
+        want.append((k, len(words), sum(len(w.decode()) for w in words), sum(map((text or "").count, "#*$%&|<>")), again, n, failed))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = apply_rules(table, spark.createDataFrame([], "doc_id long, quality int"))
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    assert sorted(tuple(r) for r in rows.select(*columns).collect()) == want
+
+
+def test_word_for_word_leaks_match_brute_force(spark):
+    rng = random.Random(13)
+    vocabulary = "lot bid sale price house river stone glass".split()
+    items = [rng.choices(vocabulary, k=k) for k in (1, 4, 5, 7, 10, 11, 25, 25)]
+    texts = []
+    for _ in range(80):
+        item, words = rng.choice(items), rng.choices(vocabulary, k=rng.choice([0, 6, 40]))
+        begin = rng.randrange(max(1, len(item) - 9))
+        texts.append(words[:5] + item[begin : begin + rng.choice([5, 9, 10, 25])] + words[5:])
+    texts.append(rng.choices(["far", "away"], k=1_000_000) + items[-1][3:13])
+
+    def windows(words, length):
+        return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
+
+    want = {(d, i) for i, item in enumerate(items) if len(item) >= 5 for d, text in enumerate(texts)
+            if windows(text, min(10, len(item))) & windows(item, min(10, len(item)))}
+    table, benchmark = (spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(x)], f"{n} long, text string") for x, n in ((texts, "doc_id"), (items, "item_id")))
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table, benchmark).collect()} == want and len(want) > 20
+
+
+def test_texts_longer_than_a_chunk(spark):
+    rng = random.Random(17)
+    long = " ".join(f"w{rng.randrange(10**6)}" for _ in range(700_000))
+    table = spark.createDataFrame([(1, long), (2, long), (3, long[:-9] + " otherwise"), (4, "short text"), (5, None)], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in group_near_copies(table).collect()}
+    assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}
+    removed = {r.doc_id: r.n_bytes - r.n_removed for r in removal_report(table).collect()}
+    assert removed == {1: 0, 2: 0, 3: len(" otherwise"), 4: 10, 5: 0}
+    sizes = {r.doc_id: (r.size, r.text_crc32) for r in assign_shards(table).collect()}
+    assert sizes == {r.doc_id: (len(r.text or "") + 1, zlib.crc32((r.text or "").encode())) for r in table.collect()}
+    tokens = {r.doc_id: r.n_tokens for r in LM.score(table, LM.train(table)).collect()}
+    assert tokens == {1: 700_001, 2: 700_001, 3: len((long[:-9] + " otherwise").split()) + 1, 4: 3, 5: 1}

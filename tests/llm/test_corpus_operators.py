@@ -309,3 +309,10 @@ def test_texts_longer_than_a_chunk(spark):
     assert sizes == {r.doc_id: (len(r.text or "") + 1, zlib.crc32((r.text or "").encode())) for r in table.collect()}
     tokens = {r.doc_id: r.n_tokens for r in LM.score(table, LM.train(table)).collect()}
     assert tokens == {1: 700_001, 2: 700_001, 3: len((long[:-9] + " otherwise").split()) + 1, 4: 3, 5: 1}
+
+
+def test_near_copies_are_joined_without_tables_held_by_the_driver(docs, capsys):
+    group_near_copies(docs).explain()
+    keep_one_of_each_group(docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bidlens.config import BidConfig, ForestConfig
 from bidlens.model import own_samples as OS
 from bidlens.model.drift import feature_drift
+from bidlens.model.oob import oob_curve
 from bidlens.plans import jobs
 from bidlens.plans.features import FEATURE_COLUMNS
 from tests.fixtures import BID_DDL
@@ -130,3 +131,40 @@ def test_backtest_ignores_later_bids_when_learning(spark, scratch_dir):
     assert len(rows) == 40 and [k for k, r in rows.items() if not r.trained] == ["b000"]
     assert all((r.prediction > 0.5) == (r.outcome == 1) for r in rows.values())
     assert spark.read.parquet(f"{scratch_dir}/errors").count() == 6
+
+
+def test_trees_do_not_depend_on_which_grow_together(training, monkeypatch):
+    apart = OS.grow_forest(training, SMALL, 6).orderBy("tree").collect()
+    monkeypatch.setattr(OS, "GROWN_PAIRS", 900)
+    assert OS.grow_forest(training, SMALL, 6).orderBy("tree").collect() == apart
+
+
+def test_error_by_tree_follows_the_votes(training, monkeypatch):
+    trees = OS.grow_forest(training, SMALL, 6)
+    votes = OS.as_bags(OS.left_out_votes(trees, training, SMALL))
+    monkeypatch.setattr(OS, "BLOCK_NODES", 200)  # several blocks of trees
+    got = {(r.scope, r.n_trees): r.oob_error for r in OS.error_by_tree(trees, training, SMALL).collect()}
+    assert len(got) == 180
+    for scope, part in (("overall", votes), ("0", votes.where("outcome = 0")), ("1", votes.where("outcome = 1"))):
+        for r in oob_curve(part).collect():
+            assert got[scope, r.n_trees] == pytest.approx(r.oob_error)
+
+
+def test_changed_votes_match_whole_votes_on_changed_rows(training):
+    block = OS.TreeBlock.of(OS.grow_forest(training, SMALL, 2).toArrow())
+    x = np.array([r[2:] for r in training.collect()])
+    other, truth = np.roll(x, 1, 0), np.arange(150) % 3 == 0
+    row, tree = np.nonzero(np.add.outer(np.arange(150), np.arange(60)) % 3 == 0)
+    before = (block.votes(x)[row, tree] != truth[row]).sum()
+    want = []
+    for k in range(37):
+        changed = x.copy()
+        changed[:, k] = other[:, k]
+        want.append((block.votes(changed)[row, tree] != truth[row]).sum() - before)
+    assert block.worse_votes(x, other, truth, row, tree).tolist() == want and any(want)
+
+
+def test_purity_gain_finds_the_planted_feature(training):
+    found = {r.feature: r.importance for r in OS.impurity_importance(OS.grow_forest(training, SMALL, 6)).collect()}
+    assert len(found) == 37 and sum(found.values()) == pytest.approx(1) and found["tottime"] == 0
+    assert max(found, key=found.get) == "ip_count"

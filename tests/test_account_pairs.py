@@ -7,7 +7,7 @@ from itertools import combinations
 from bidlens.config import BidConfig, ForestConfig
 from bidlens.model.comparison import compare_by_folds
 from bidlens.model.lookalikes import lookalikes
-from bidlens.operators.rings import lockstep_pairs, shared_access_pairs
+from bidlens.operators.rings import common_auctions, lockstep_pairs, shared_access_pairs
 from bidlens.plans.features import FEATURE_COLUMNS
 from tests.fixtures import BID_DDL
 from tests.test_own_samples import training
@@ -70,3 +70,11 @@ def test_models_are_compared_on_unseen_folds(training, spark, scratch_dir):
     assert all(0 <= s <= 1 for r in rows for s in (r.forest_score, r.boosted_score))
     areas = {r.model: r.area_under_roc for r in spark.read.parquet(f"{scratch_dir}/areas").collect()}
     assert min(areas.values()) > 0.6 and set(areas) == {"forest_score", "boosted_score"}
+
+
+def test_common_auctions_of_busy_and_quiet_bidders(spark):
+    entered = {"busy": range(40), "quiet": (3, 5, 90), "other": range(30, 60)}
+    table = spark.createDataFrame([(b, f"a{n}") for b, own in entered.items() for n in own], "bidder_id string, auction string")
+    pairs = spark.createDataFrame([("busy", "quiet", 1), ("busy", "other", 2), ("other", "quiet", 3)], "bidder_a string, bidder_b string, met long")
+    assert {tuple(r) for r in common_auctions(pairs, table).select("bidder_a", "bidder_b", "met", "common").collect()} == {
+        ("busy", "quiet", 1, 2), ("busy", "other", 2, 10), ("other", "quiet", 3, 0)}

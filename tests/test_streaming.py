@@ -189,3 +189,11 @@ def test_affected_bidders_follow_shared_auctions(spark):
     full, _ = refreshed_raw(None, every, None, cfg)
     assert _same(after.select(*sorted(full.columns)), full.select(*sorted(full.columns)))
     assert {r.bidder_id for r in bidder_features(every, cfg).collect()} == {"x", "y", "z", "w"}
+
+
+def test_small_files_are_taken_in_together(spark, scratch_dir):
+    rows, landing, work = _rows(80), os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    _land(landing, rows, 4, 0)
+    out = ST.stream_last_bid_per_auction(stream_source(spark, landing, BID_SCHEMA, bytes_per_trigger=1 << 20), work)
+    assert _same(out, A.last_bid_per_auction(spark.createDataFrame(rows, BID_SCHEMA)))
+    assert os.listdir(os.path.join(work, "last_bid_per_auction", "out")) == ["batch_id=0"]

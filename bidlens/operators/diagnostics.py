@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from bidlens.config import DEFAULT, BidConfig
 from bidlens.functions.expressions import int_div, period
 from bidlens.operators.ranks import earlier_blocks, in_order
+from bidlens.session import checkpointed
 from bidlens.sources.tables import BID_COLUMNS
 
 KEY = "bidder_id"
 PROFILE_COLUMNS = ["bidder_id", "auction", "merchandise", "device", "time", "country", "ip", "url"]
 CONTENT_COLUMNS = [c for c in BID_COLUMNS if c != "bid_id"]
+# Hashes of repeated contents are joined to the bids by broadcast up to this many.
+BROADCAST_HASHES = 1_000_000
 
 
 def column_cardinality(bids: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
@@ -77,16 +80,27 @@ def period_summary(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     )
 
 
-def repeated_bids(bids: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column but bid_id (nulls equal), with their first id."""
+def _repeated_contents(bids: DataFrame) -> DataFrame:
+    """Contents (every column but bid_id, nulls equal) on two or more rows, with their first id and number of rows.
+
+    Counting hashes first leaves few rows whose long texts have to be grouped.
+    """
+    hashed = bids.select("*", F.xxhash64(*CONTENT_COLUMNS).alias("_hash"))
+    again = checkpointed(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash"))
+    again = F.broadcast(again) if again.count() <= BROADCAST_HASHES else again
     return (
-        bids.groupBy(*CONTENT_COLUMNS)
+        hashed.join(again, "_hash", "left_semi")
+        .groupBy(*CONTENT_COLUMNS)
         .agg(F.min("bid_id").alias("first_bid_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
-        .select("first_bid_id", KEY, "auction", "time", "copies")
     )
 
 
+def repeated_bids(bids: DataFrame) -> DataFrame:
+    """Groups of rows equal in every column but bid_id (nulls equal), with their first id."""
+    return _repeated_contents(bids).select("first_bid_id", KEY, "auction", "time", "copies")
+
+
 def late_arrivals(bids: DataFrame) -> DataFrame:
     """Bids whose time is below the greatest time of some bid logged before them.
 
@@ -106,7 +120,6 @@ def bid_log_checks(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
     on_cut = F.col("time").isin(*config.period_cuts)
     counts = bids.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct("bid_id")).alias("_ids"),
         F.count_if(F.col(KEY).isNull() | F.col("auction").isNull() | F.col("time").isNull()).alias("null_keys"),
         F.count_if(on_cut).alias("on_cut"),
         F.count_if(F.col("country").isNull()).alias("null_country"),
@@ -115,11 +128,12 @@ def bid_log_checks(bids: DataFrame, config: BidConfig = DEFAULT) -> DataFrame:
         F.count_if(F.col("ip").isNull()).alias("null_ip"),
         F.count_if(F.col("url").isNull()).alias("null_url"),
     )
-    contents = bids.groupBy(*CONTENT_COLUMNS).count().agg(F.count(F.lit(1)).alias("_contents"))
-    return counts.crossJoin(contents).select(
-        "rows", (F.col("rows") - F.col("_ids")).alias("repeated_bid_ids"),
+    ids = bids.groupBy("bid_id").agg(F.count(F.lit(1)).alias("_n")).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_bid_ids"))
+    contents = _repeated_contents(bids).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_content"))
+    return counts.crossJoin(ids).crossJoin(contents).select(
+        "rows", "repeated_bid_ids",
         "null_keys", "on_cut", "null_country", "empty_country", "null_device", "null_ip", "null_url",
-        (F.col("rows") - F.col("_contents")).alias("repeated_content"),
+        "repeated_content",
     )
 
 

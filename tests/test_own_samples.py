@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,3 +169,11 @@ def test_purity_gain_finds_the_planted_feature(training):
     found = {r.feature: r.importance for r in OS.impurity_importance(OS.grow_forest(training, SMALL, 6)).collect()}
     assert len(found) == 37 and sum(found.values()) == pytest.approx(1) and found["tottime"] == 0
     assert max(found, key=found.get) == "ip_count"
+
+
+def test_credits_follow_each_row_to_its_own_leaf():
+    # made-up trees: one of two splits, one that is a single leaf
+    nodes = {"tree": [1, 2], "feature": [[0, -1, 1, -1, -1], [-1]], "threshold": [[1.0, 0, 5.0, 0, 0], [0.0]], "left": [[1, -1, 3, -1, -1], [-1]],
+             "right": [[2, -1, 4, -1, -1], [-1]], "share": [[0.5, 0.0, 0.75, 0.25, 1.0], [0.5]]}
+    credits = OS.TreeBlock.of(pa.table(nodes)).credits(np.array([[1.0, 9.0], [2.0, 5.0], [2.0, 6.0]]))
+    assert credits.tolist() == [[-0.5, 0.0], [0.25, -0.5], [0.25, 0.25]]

@@ -177,3 +177,19 @@ def test_credits_follow_each_row_to_its_own_leaf():
              "right": [[2, -1, 4, -1, -1], [-1]], "share": [[0.5, 0.0, 0.75, 0.25, 1.0], [0.5]]}
     credits = OS.TreeBlock.of(pa.table(nodes)).credits(np.array([[1.0, 9.0], [2.0, 5.0], [2.0, 6.0]]))
     assert credits.tolist() == [[-0.5, 0.0], [0.25, -0.5], [0.25, 0.25]]
+
+
+def test_purest_cuts_are_found_without_sorting_every_value(monkeypatch):
+    """Made-up rows with ties, in nodes large enough for every number of parts; sorting all values gives the same trees."""
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.normal(size=(6_000, 4)), rng.integers(0, 9, (6_000, 2)), np.maximum(rng.normal(size=(6_000, 2)), 0), np.ones(6_000)])
+    y = (x[:, 0] + x[:, 4] / 4 + rng.normal(size=6_000) > 2).astype(float)
+    rows, trees = OS.CodedRows.of(x), np.arange(1, 4)
+    counts, sort, handled = OS.sample_counts(rng.integers(0, 2**62, 6_000), trees, 1), np.sort, []
+    monkeypatch.setattr(OS.np, "sort", lambda keys: handled.append(len(keys)) or sort(keys))
+    grown = OS.grow_trees(rows, y, counts, 3, trees, 1)
+    few = sum(handled)
+    handled.clear()
+    monkeypatch.setattr(OS, "PARTS_FROM_ROWS", {1: 0})
+    assert grown.equals(OS.grow_trees(rows, y, counts, 3, trees, 1))
+    assert few < sum(handled) / 2
